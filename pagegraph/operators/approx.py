@@ -3,9 +3,11 @@
 Sketches keep a fixed-size state per group, so a hot key costs no more
 memory than any other and partial aggregation works on the map side:
 
-* distinct counts use HyperLogLog++ (``approx_count_distinct``) with a
-  relative standard deviation of 1%; repeated copies of a line do not change
-  a distinct count, so these aggregates skip the line de-duplication shuffle;
+* distinct counts use DataSketches HLL sketches (``hll_sketch_agg``), which
+  keep small sets as exact coupon lists and switch to 2^14 registers (about
+  0.8% relative standard error) for large ones; repeated copies of a line do
+  not change a distinct count, so these aggregates skip the line
+  de-duplication shuffle;
 * quantiles use the Greenwald-Khanna summary of ``percentile_approx``.
 
 Sampling decides per line from a hash of (file_name, line_no) and a seed, so
@@ -24,8 +26,8 @@ from pagegraph.functions.parsing import file_hour
 from pagegraph.operators.ingest import LINE_KEY, parsed_lines
 from pagegraph.operators.joins import broadcast_if_small
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# log2 of the register count of the distinct-count sketches.
+DISTINCT_LG_K = 14
 # Accuracy of the quantile summaries (rank error about 1 / accuracy).
 QUANTILE_ACCURACY = 10_000
 
@@ -43,7 +45,7 @@ def distinct_titles(lines: DataFrame) -> DataFrame:
     """Estimated distinct titles per (project, UTC day)."""
     rows = accepted_copies(lines)
     return rows.groupBy("prj", F.to_date("ts").alias("day")).agg(
-        F.approx_count_distinct("title", DISTINCT_RSD).cast("double").alias("est_titles")
+        F.hll_sketch_estimate(F.hll_sketch_agg("title", DISTINCT_LG_K)).cast("double").alias("est_titles")
     )
 
 
@@ -88,5 +90,5 @@ def sampled_totals(
 def backlink_counts(edges: DataFrame) -> DataFrame:
     """Estimated distinct sources per target title."""
     return edges.groupBy(F.col("pgto").alias("title")).agg(
-        F.approx_count_distinct("pgfrom", DISTINCT_RSD).cast("double").alias("est_sources")
+        F.hll_sketch_estimate(F.hll_sketch_agg("pgfrom", DISTINCT_LG_K)).cast("double").alias("est_sources")
     )
