@@ -95,3 +95,9 @@ def read_page_sql_dump(spark: SparkSession, path: str) -> DataFrame:
     """Page table rows from a SQL dump file (plain or compressed text)."""
     use_utc(spark)
     return parse_sql_dump(spark.read.text(path), "page", WIKI_PAGE)
+
+
+def read_link_sql_dump(spark: SparkSession, path: str) -> DataFrame:
+    """Link table rows (pl_from, pl_namespace, pl_title, pl_from_namespace) from a SQL dump."""
+    use_utc(spark)
+    return parse_sql_dump(spark.read.text(path), "pagelinks", WIKI_LINK)
