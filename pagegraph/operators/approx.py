@@ -22,8 +22,7 @@ import random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagegraph.functions.parsing import file_hour
-from pagegraph.operators.ingest import LINE_KEY, parsed_lines
+from pagegraph.operators.ingest import LINE_KEY, file_hours, parsed_lines
 from pagegraph.operators.joins import broadcast_if_small
 
 # log2 of the register count of the distinct-count sketches.
@@ -34,10 +33,9 @@ QUANTILE_ACCURACY = 10_000
 
 def accepted_copies(lines: DataFrame, root: str = "pageviews/") -> DataFrame:
     """Accepted lines with their hour, repeated copies still present."""
-    return (
-        parsed_lines(lines, root)
-        .where(F.col("reason").isNull())
-        .select("file_name", "line_no", "prj", "title", "vcount", file_hour("file_name").alias("ts"))
+    rows = parsed_lines(lines, root).where(F.col("reason").isNull())
+    return rows.join(file_hours(lines, root), "file_name").select(
+        "file_name", "line_no", "prj", "title", "vcount", "ts"
     )
 
 

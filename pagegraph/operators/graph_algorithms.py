@@ -44,7 +44,7 @@ def undirected_links(edges: DataFrame) -> DataFrame:
     return one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7) -> DataFrame:
     """PageRank of every title: title, rank (ranks sum to 1).
 
     Edges are the distinct non-self links; a node without out-links spreads
@@ -72,7 +72,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9) -> Dat
             .agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
         )
         new = cut_lineage(
-            ranks.select("title", "dangling")
+            ranks.select("title", "dangling", F.col("rank").alias("old"))
             .join(contrib, "title", "left")
             .select(
                 "title",
@@ -81,17 +81,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9) -> Dat
                     + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling_mass / n))
                 ).alias("rank"),
                 "dangling",
+                "old",
             )
         )
-        stats = (
-            new.join(ranks.select("title", F.col("rank").alias("old")), "title")
-            .agg(
-                F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("change"),
-                F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dm"),
-            )
-            .first()
-        )
-        ranks, dangling_mass = new, stats["dm"]
+        stats = new.agg(
+            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("change"),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dm"),
+        ).first()
+        ranks, dangling_mass = new.drop("old"), stats["dm"]
         if stats["change"] is None or stats["change"] < tol:
             return ranks.select("title", "rank")
 

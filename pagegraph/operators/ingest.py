@@ -19,10 +19,10 @@ from pagegraph.functions.parsing import (
     TOO_FEW_FIELDS,
     dump_fields,
     file_hour,
-    line_reason,
     strict_count,
     taken_dump_file,
 )
+from pagegraph.operators.joins import broadcast_if_small
 
 LINE_KEY = ["file_name", "line_no"]
 
@@ -33,19 +33,40 @@ def taken_lines(lines: DataFrame, root: str = "pageviews/") -> DataFrame:
 
 
 def parsed_lines(lines: DataFrame, root: str = "pageviews/") -> DataFrame:
-    """Every line of a taken file with its fields, count and reject reason."""
-    fields = dump_fields("value")
-    return taken_lines(lines, root).select(
+    """Every line of a taken file with its fields, count and reject reason.
+
+    The line is split once; the fields array is projected before the
+    reason and count are derived from it, so the split is not repeated.
+    """
+    split = taken_lines(lines, root).select(
+        "file_name", "line_no", "value", dump_fields("value").alias("f")
+    )
+    raw_count = F.get("f", 2)
+    count = strict_count(raw_count)
+    return split.select(
         "file_name",
         "line_no",
         "value",
-        F.get(fields, 0).alias("prj"),
-        F.get(fields, 1).alias("title"),
-        strict_count(F.get(fields, 2)).alias("vcount"),
-        line_reason("value").alias("reason"),
+        F.get("f", 0).alias("prj"),
+        F.get("f", 1).alias("title"),
+        count.alias("vcount"),
+        F.when(F.size("f") < 3, F.lit(TOO_FEW_FIELDS))
+        .when(count.isNull(), F.lit(BAD_COUNT))
+        .alias("reason"),
     )
 
 
+def file_hours(lines: DataFrame, root: str = "pageviews/") -> DataFrame:
+    """One row per taken file: file_name and the UTC hour its name names.
+
+    Parsing the hour once per file rather than once per line keeps regex
+    and timestamp parsing off the per-line path; the table has one row per
+    hourly file, so it is broadcast after a row-count check.
+    """
+    names = taken_lines(lines, root).select("file_name").distinct()
+    return broadcast_if_small(names.select("file_name", file_hour("file_name").alias("ts")))
+
+
 def accepted_lines(
     lines: DataFrame, root: str = "pageviews/", projects: list[str] | None = None
 ) -> DataFrame:
@@ -53,15 +74,16 @@ def accepted_lines(
 
     Columns: file_name, line_no, prj, title, ts, vcount.  ``projects`` keeps
     only those project codes (exact match) before the de-duplication, so
-    the shuffle carries only the rows the caller needs.
+    the shuffle carries only the rows the caller needs.  Repeated copies of a
+    line are identical, so a ``distinct`` over the projected columns (a hash
+    aggregation with map-side combining) removes them.
     """
     rows = parsed_lines(lines, root).where(F.col("reason").isNull())
     if projects is not None:
         rows = rows.where(F.col("prj").isin(projects))
-    return (
-        rows.select("file_name", "line_no", "prj", "title", "vcount")
-        .dropDuplicates(LINE_KEY)
-        .select("file_name", "line_no", "prj", "title", file_hour("file_name").alias("ts"), "vcount")
+    distinct = rows.select("file_name", "line_no", "prj", "title", "vcount").distinct()
+    return distinct.join(file_hours(lines, root), "file_name").select(
+        "file_name", "line_no", "prj", "title", "ts", "vcount"
     )
 
 
@@ -71,7 +93,7 @@ def rejected_lines(lines: DataFrame, root: str = "pageviews/") -> DataFrame:
         parsed_lines(lines, root)
         .where(F.col("reason").isNotNull())
         .select("file_name", "line_no", "value", "reason")
-        .dropDuplicates(LINE_KEY)
+        .distinct()
     )
 
 
@@ -147,7 +169,7 @@ def latest_dump(lines: DataFrame, root: str = "pageviews/") -> DataFrame:
     return (
         taken.join(F.broadcast(newest), F.col("file_name") == F.col("newest_file"))
         .select("file_name", "line_no", "value")
-        .dropDuplicates(LINE_KEY)
+        .distinct()
     )
 
 

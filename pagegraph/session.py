@@ -14,6 +14,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -58,6 +59,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Iterative jobs call this between rounds so that plans stay short and a
     lost executor recomputes from the last checkpoint, not from the start.
+    The rows are persisted while the checkpoint is written, so the round is
+    computed once rather than once for the count and again for the files.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = held.checkpoint(eager=True)
+    held.unpersist()
+    return out
