@@ -88,7 +88,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7) -> Dat
             F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("change"),
             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dm"),
         ).first()
-        ranks, dangling_mass = new.drop("old"), stats["dm"]
+        ranks, dangling_mass = new.select("title", "rank", "dangling"), stats["dm"]
         if stats["change"] is None or stats["change"] < tol:
             return ranks.select("title", "rank")
 
@@ -107,20 +107,20 @@ def _min_label_rounds(links: DataFrame, labels: DataFrame) -> DataFrame:
             .agg(F.min("label").alias("cand"))
         )
         stepped = labels.join(incoming, "title", "left").select(
-            "title", F.least("label", F.coalesce("cand", "label")).alias("label")
+            "title",
+            F.least("label", F.coalesce("cand", "label")).alias("label"),
+            F.col("label").alias("old"),
         )
         hop = stepped.select(F.col("title").alias("label"), F.col("label").alias("label2"))
         new = cut_lineage(
             stepped.join(hop, "label", "left").select(
-                "title", F.least("label", F.coalesce("label2", "label")).alias("label")
+                "title",
+                F.least("label", F.coalesce("label2", "label")).alias("label"),
+                "old",
             )
         )
-        changed = (
-            new.join(labels.select("title", F.col("label").alias("old")), "title")
-            .where(F.col("label") != F.col("old"))
-            .count()
-        )
-        labels = new
+        changed = new.where(F.col("label") != F.col("old")).count()
+        labels = new.select("title", "label")
         if changed == 0:
             return labels
 

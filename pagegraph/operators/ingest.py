@@ -76,12 +76,18 @@ def accepted_lines(
     only those project codes (exact match) before the de-duplication, so
     the shuffle carries only the rows the caller needs.  Repeated copies of a
     line are identical, so a ``distinct`` over the projected columns (a hash
-    aggregation with map-side combining) removes them.
+    aggregation) removes them.  Rows are hash-partitioned by file first: the
+    de-duplication reuses that partitioning, and every file (one hour) ends
+    up whole in one task, so per-hour writes need no further shuffle.
     """
     rows = parsed_lines(lines, root).where(F.col("reason").isNull())
     if projects is not None:
         rows = rows.where(F.col("prj").isin(projects))
-    distinct = rows.select("file_name", "line_no", "prj", "title", "vcount").distinct()
+    distinct = (
+        rows.select("file_name", "line_no", "prj", "title", "vcount")
+        .repartition("file_name")
+        .distinct()
+    )
     return distinct.join(file_hours(lines, root), "file_name").select(
         "file_name", "line_no", "prj", "title", "ts", "vcount"
     )

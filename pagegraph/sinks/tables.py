@@ -107,17 +107,21 @@ def upsert_table(
     replace_partitions(read_table(spark, stage, spec, fmt), path, spec, fmt)
 
 
-def write_json_lines(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_json_lines(
+    df: DataFrame, path: str, partition_by: str | None = None, shuffle: bool = True
+) -> None:
     """Write ``df`` as JSON Lines with every value a string.
 
     With ``partition_by``, rows are first hash-partitioned on that column so
-    each folder (for example one per hour) is written by one task as one file.
+    each folder (for example one per hour) is written by one task as one
+    file; ``shuffle=False`` skips that when rows are already grouped so.
     """
     as_text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+    if partition_by and shuffle:
+        as_text = as_text.repartition(partition_by)
     writer = as_text.write.mode("errorifexists").option("ignoreNullFields", "false")
     if partition_by:
-        writer = as_text.repartition(partition_by).write.mode("errorifexists")
-        writer = writer.option("ignoreNullFields", "false").partitionBy(partition_by)
+        writer = writer.partitionBy(partition_by)
     writer.json(path)
 
 
