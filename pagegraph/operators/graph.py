@@ -69,18 +69,28 @@ def in_adjacency(edges: DataFrame) -> DataFrame:
 def two_hop_links(edges: DataFrame, keep_dead_ends: bool = False) -> DataFrame:
     """For each distinct edge a->b, the sorted list of titles b links to.
 
-    Lists are aggregated before the join, so the output has one row per
-    edge rather than per path.  Edges into titles with no outgoing article
-    links are dropped unless ``keep_dead_ends``, which gives them an empty list.
+    One aggregation builds the out-lists; the distinct edges are read back
+    out of those lists (``array_distinct``), so the edges are shuffled once
+    and the join's two sides share that exchange.  Lists are aggregated
+    before the join, so the output has one row per edge rather than per
+    path.  Edges into titles with no outgoing article links are dropped
+    unless ``keep_dead_ends``, which gives them an empty list.  Hub targets
+    make the left side skewed on pgto; adaptive execution splits those
+    partitions, and the right side has one row per title.
     """
-    adj = out_adjacency(edges)
-    pairs = edges.select("pgfrom", "pgto").distinct()
+    # The explicit not-null filter makes both uses of ``adj`` the same plan,
+    # so the join's two sides share one aggregation exchange.
+    adj = out_adjacency(edges.where(F.col("pgfrom").isNotNull()))
+    pairs = adj.select(
+        F.col("page").alias("pgfrom"), F.explode(F.array_distinct("links")).alias("pgto")
+    )
+    lists = adj.select(F.col("page").alias("target"), F.col("links").alias("pgtoto"))
     how = "left" if keep_dead_ends else "inner"
-    joined = pairs.join(adj, pairs["pgto"] == adj["page"], how)
-    lists = F.col("links")
+    joined = pairs.join(lists, pairs["pgto"] == lists["target"], how)
+    out = F.col("pgtoto")
     if keep_dead_ends:
-        lists = F.coalesce(lists, F.array().cast("array<string>"))
-    return joined.select("pgfrom", "pgto", lists.alias("pgtoto"))
+        out = F.coalesce(out, F.array().cast("array<string>"))
+    return joined.select("pgfrom", "pgto", out.alias("pgtoto"))
 
 
 def ascii_source_edges(edges: DataFrame) -> DataFrame:
@@ -91,13 +101,20 @@ def ascii_source_edges(edges: DataFrame) -> DataFrame:
 def shared_target_links(edges: DataFrame) -> DataFrame:
     """For each distinct edge a->b with an ASCII a, the distinct titles linking to b.
 
-    The lists come from all edges (any source), so they always hold a.
+    The lists come from all edges (any source), so they always hold a.  The
+    edges with an ASCII source are read back out of the in-lists, so one
+    aggregation feeds both join sides.  The join (rather than exploding each
+    list against itself) lets adaptive execution split a hub's many edges
+    over several tasks, since a hub's output grows with the square of its
+    in-degree.
     """
-    inbound = in_adjacency(edges)
-    pairs = ascii_source_edges(edges).select("pgfrom", "pgto").distinct()
-    return pairs.join(inbound, pairs["pgto"] == inbound["page"]).select(
-        "pgfrom", "pgto", F.col("links").alias("pgtoto")
+    inbound = in_adjacency(edges.where(F.col("pgto").isNotNull()))
+    pairs = inbound.select(
+        F.col("page").alias("pgto"),
+        F.explode(F.filter("links", lambda t: is_ascii(t))).alias("pgfrom"),
     )
+    lists = inbound.select(F.col("page").alias("target"), F.col("links").alias("pgtoto"))
+    return pairs.join(lists, pairs["pgto"] == lists["target"]).select("pgfrom", "pgto", "pgtoto")
 
 
 def backlink_ids(links: DataFrame) -> DataFrame:

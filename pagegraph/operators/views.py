@@ -77,6 +77,16 @@ def daily_views(hourly: DataFrame) -> DataFrame:
     return hourly.groupBy("day", "title").agg(F.sum("vcount").alias("vcount"))
 
 
+def daily_from_records(records: DataFrame, project: str = "en") -> DataFrame:
+    """Daily sums straight from records: one aggregation, no hourly shuffle.
+
+    Equal to ``daily_views(hourly_views(records))``: a day is the UTC date of
+    the record's hour.
+    """
+    kept = kept_views(typed_records(latest_landings(records)), [project])
+    return kept.groupBy(F.to_date("ts").alias("day"), "title").agg(F.sum("vcount").alias("vcount"))
+
+
 def all_access_hourly(records: DataFrame) -> DataFrame:
     """Desktop ('en') and mobile ('en.m') views per (title, hour), and their total."""
     kept = kept_views(typed_records(latest_landings(records)), ["en", "en.m"])

@@ -21,8 +21,8 @@ def hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily(spark: SparkSession, root: str) -> DataFrame:
-    """The English daily table, derived from the hourly sums (not stored)."""
-    return views.daily_views(hourly(spark, root))
+    """The English daily table (not stored)."""
+    return views.daily_from_records(tables.view_records(spark, root))
 
 
 def load_hourly(records: DataFrame, table_path: str) -> DataFrame:
@@ -33,7 +33,7 @@ def load_hourly(records: DataFrame, table_path: str) -> DataFrame:
 
 def load_daily(records: DataFrame, table_path: str) -> DataFrame:
     """Compute the English daily table from records and store it at ``table_path``."""
-    write_table(views.daily_views(views.hourly_views(records)), table_path, DAILY)
+    write_table(views.daily_from_records(records), table_path, DAILY)
     return read_table(records.sparkSession, table_path, DAILY)
 
 
