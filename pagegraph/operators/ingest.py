@@ -76,18 +76,13 @@ def accepted_lines(
     only those project codes (exact match) before the de-duplication, so
     the shuffle carries only the rows the caller needs.  Repeated copies of a
     line are identical, so a ``distinct`` over the projected columns (a hash
-    aggregation) removes them.  Rows are hash-partitioned by file first: the
-    de-duplication reuses that partitioning, and every file (one hour) ends
-    up whole in one task, so per-hour writes need no further shuffle.
+    aggregation hashed on the whole line, so even a file holding a large
+    share of all lines spreads over many tasks) removes them.
     """
     rows = parsed_lines(lines, root).where(F.col("reason").isNull())
     if projects is not None:
         rows = rows.where(F.col("prj").isin(projects))
-    distinct = (
-        rows.select("file_name", "line_no", "prj", "title", "vcount")
-        .repartition("file_name")
-        .distinct()
-    )
+    distinct = rows.select("file_name", "line_no", "prj", "title", "vcount").distinct()
     return distinct.join(file_hours(lines, root), "file_name").select(
         "file_name", "line_no", "prj", "title", "ts", "vcount"
     )
@@ -106,20 +101,18 @@ def rejected_lines(lines: DataFrame, root: str = "pageviews/") -> DataFrame:
 def file_quality(lines: DataFrame, root: str = "pageviews/") -> DataFrame:
     """Per taken file: rows, distinct lines, copies, outcomes and total views.
 
-    Rows are hash-partitioned by file once; the per-line aggregation (which
-    folds copies) and the per-file aggregation both reuse that partitioning,
-    so the plan has a single exchange.
+    A first aggregation folds the copies of each line (hashed on file and
+    line, so a very large file is spread over many tasks); the per-file
+    aggregation then runs with map-side partial aggregation over those
+    per-line rows.
     """
+    # Copies are identical, so grouping on the line's outcome as well keeps
+    # one group per line and lets every buffer stay fixed-width (hash
+    # aggregation rather than a sort-based one).
     per_line = (
         parsed_lines(lines, root)
-        .select("file_name", "line_no", "reason", "vcount")
-        .repartition("file_name")
-        .groupBy(*LINE_KEY)
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.first("reason").alias("reason"),
-            F.first("vcount").alias("vcount"),
-        )
+        .groupBy(*LINE_KEY, "reason", "vcount")
+        .agg(F.count(F.lit(1)).alias("copies"))
     )
     return per_line.groupBy("file_name").agg(
         file_hour("file_name").alias("ts"),
@@ -171,6 +164,7 @@ def latest_dump(lines: DataFrame, root: str = "pageviews/") -> DataFrame:
     the scan before de-duplication.
     """
     taken = taken_lines(lines, root)
+    # A global aggregate has exactly one row, so broadcasting it is bounded.
     newest = taken.agg(F.max("file_name").alias("newest_file"))
     return (
         taken.join(F.broadcast(newest), F.col("file_name") == F.col("newest_file"))

@@ -115,16 +115,12 @@ def hour_day_keys(records: DataFrame) -> DataFrame:
 def reupload_report(records: DataFrame) -> DataFrame:
     """Per file: landings, first and last landing, rows, and copies in the last.
 
-    Records are hash-partitioned by file once; the distinct-row count, the
-    per-landing and the per-file aggregation all reuse that partitioning.
+    Copies are counted by grouping on the whole record (hashed on every
+    column, so one large file is spread over many tasks); the per-landing
+    and per-file counts are then partial aggregations over those groups.
     """
     cols = ["title", "vcount", "ymdh", "prj", "file_name", "landed_at"]
-    distinct_rows = (
-        records.select(*cols)
-        .repartition("file_name")
-        .groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
+    distinct_rows = records.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("c"))
     landings = distinct_rows.groupBy("file_name", "landed_at").agg(
         F.sum("c").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )

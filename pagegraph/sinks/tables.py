@@ -112,13 +112,14 @@ def write_json_lines(
 ) -> None:
     """Write ``df`` as JSON Lines with every value a string.
 
-    With ``partition_by``, rows are first hash-partitioned on that column so
-    each folder (for example one per hour) is written by one task as one
-    file; ``shuffle=False`` skips that when rows are already grouped so.
+    With ``partition_by``, rows are first rebalanced on that column: each
+    folder (for example one per hour) is written by few tasks, and adaptive
+    execution splits a folder that holds a large share of the rows over
+    several tasks instead of one.  ``shuffle=False`` skips that step.
     """
     as_text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
     if partition_by and shuffle:
-        as_text = as_text.repartition(partition_by)
+        as_text = as_text.hint("rebalance", partition_by)
     writer = as_text.write.mode("errorifexists").option("ignoreNullFields", "false")
     if partition_by:
         writer = writer.partitionBy(partition_by)
