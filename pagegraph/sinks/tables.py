@@ -2,11 +2,16 @@
 
 Each table is laid out for its lookup key:
 
-* hourly -- key (title, ts); partitioned by ``day``; within a day,
-  range-partitioned and sorted by title, so Parquet row-group statistics let
-  a lookup by title skip most of a day's files.
+* hourly -- key (title, ts); partitioned by ``day``; every file sorted by
+  title, so Parquet row-group statistics let a lookup by title skip all but
+  one row group per file.
 * daily -- key (day, title); partitioned by ``day``, sorted by title.
-* graph -- key (pgfrom, pgto); range-partitioned and sorted by pgfrom.
+* graph -- key (pgfrom, pgto); clustered and sorted by pgfrom.
+
+Rows are placed with a ``rebalance`` on the partition (or first key)
+column: adaptive execution splits a day or key holding a large share of the
+rows over several tasks and merges small ones, and unlike range
+partitioning it needs no sampling pass that would compute the input twice.
 
 Writes go through Spark's file commit protocol, so a failed task is retried
 without leaving partial files behind.  Replacing partitions uses dynamic
@@ -41,9 +46,9 @@ GRAPH = TableSpec(("pgfrom", "pgto"), None, ("pgfrom", "pgto"), ("pgfrom", "pgto
 def _laid_out(df: DataFrame, spec: TableSpec) -> DataFrame:
     rows = df.select(*spec.columns)
     if spec.partition_by:
-        rows = rows.repartitionByRange(spec.partition_by, spec.sort_by[0])
+        rows = rows.hint("rebalance", spec.partition_by)
         return rows.sortWithinPartitions(spec.partition_by, *spec.sort_by)
-    return rows.repartitionByRange(spec.sort_by[0]).sortWithinPartitions(*spec.sort_by)
+    return rows.hint("rebalance", spec.sort_by[0]).sortWithinPartitions(*spec.sort_by)
 
 
 def write_table(df: DataFrame, path: str, spec: TableSpec, fmt: str = "parquet") -> None:
