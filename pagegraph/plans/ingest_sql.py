@@ -62,6 +62,13 @@ FROM accepted WHERE prj = 'en'
 GROUP BY title, ts
 """
 
+DAILY_VIEWS_FROM_DUMPS_SQL = f"""
+WITH {CLASSIFIED_CTE}
+SELECT CAST(ts AS DATE) AS day, title, CAST(sum(vcount) AS BIGINT) AS vcount
+FROM accepted WHERE prj = 'en'
+GROUP BY CAST(ts AS DATE), title
+"""
+
 PROJECT_LINE_PROFILE_SQL = f"""
 WITH {CLASSIFIED_CTE},
 counts AS (SELECT prj, count(*) AS n_lines FROM accepted GROUP BY prj)
