@@ -41,12 +41,14 @@ def backfill_days(records: DataFrame, table_path: str, start: dt.date, end: dt.d
     """Recompute English hourly sums for days [start, end) and replace those days.
 
     Records outside the range are filtered out by their text day key before
-    anything else, and only the recomputed day partitions are overwritten,
-    so rerunning (also after a stop part way) gives the same table.
+    anything else.  Every day of the range is replaced completely (a day
+    without recomputed rows is emptied) and other days stay, so rerunning
+    (also after a stop part way) gives the same table.
     """
     day = ymdh_day("ymdh")
     in_range = records.where((day >= F.lit(start)) & (day < F.lit(end)))
-    replace_partitions(views.hourly_views(in_range), table_path, HOURLY)
+    days = [start + dt.timedelta(days=i) for i in range((end - start).days)]
+    replace_partitions(views.hourly_views(in_range), table_path, HOURLY, values=days)
 
 
 def typed_view_records(spark: SparkSession, root: str) -> DataFrame:

@@ -64,11 +64,17 @@ def read_table(spark: SparkSession, path: str, spec: TableSpec, fmt: str = "parq
     return spark.read.format(fmt).load(path).select(*spec.columns)
 
 
-def replace_partitions(df: DataFrame, path: str, spec: TableSpec, fmt: str = "parquet") -> None:
+def replace_partitions(
+    df: DataFrame, path: str, spec: TableSpec, fmt: str = "parquet", values: list | None = None
+) -> None:
     """Overwrite exactly the partitions present in ``df``; others stay.
 
-    Rerunning with the same rows gives the same table, so a job that stops
-    part way can simply run again.
+    ``values`` lists every partition value being replaced (for example the
+    days of a backfill range).  A listed partition for which ``df`` has no
+    row is emptied: an empty frame is written over its folder, since dynamic
+    overwrite only replaces partitions that receive rows.  Rerunning with
+    the same rows gives the same table, so a job that stops part way can
+    simply run again.
     """
     (
         _laid_out(df, spec)
@@ -78,6 +84,24 @@ def replace_partitions(df: DataFrame, path: str, spec: TableSpec, fmt: str = "pa
         .partitionBy(spec.partition_by)
         .save(path)
     )
+    if values:
+        spark = df.sparkSession
+        wanted = spark.createDataFrame([(v,) for v in values], [spec.partition_by])
+        present = df.select(spec.partition_by).distinct()
+        missing = [r[0] for r in wanted.join(present, spec.partition_by, "left_anti").collect()]
+        data_cols = [c for c in spec.columns if c != spec.partition_by]
+        empty = spark.createDataFrame([], df.select(*data_cols).schema)
+        for value in missing:
+            folder = f"{path.rstrip('/')}/{spec.partition_by}={value}"
+            if _exists(spark, folder):
+                empty.write.mode("overwrite").format(fmt).save(folder)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).exists(p)
 
 
 def merged_rows(old: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:

@@ -155,3 +155,21 @@ def test_csv_snapshot_keeps_quoted_titles(spark, tmp_dir):
         f.write('1,0,"""Hello,_World!""_program",0\n2,0,Plain,0\n2,0,Plain,0\n')
     got = [tuple(r) for r in snapshots.read_links_csv(spark, path).orderBy("pl_from").collect()]
     assert got == [(1, 0, '"Hello,_World!"_program'), (2, 0, "Plain"), (2, 0, "Plain")]
+
+
+def test_backfill_empties_a_day_without_recomputed_rows(spark, tmp_dir):
+    # Made-up table: a stored day whose records have all disappeared.
+    schema = "title string, ts timestamp, day date, vcount bigint"
+    d1, d2 = dt.date(2022, 11, 15), dt.date(2022, 11, 16)
+    old = spark.createDataFrame(
+        [("A", dt.datetime(2022, 11, 15, 1), d1, 1), ("B", dt.datetime(2022, 11, 16, 1), d2, 2)], schema
+    )
+    path = f"{tmp_dir}/hourly"
+    old.write.partitionBy("day").parquet(path)
+    recs = spark.createDataFrame(
+        [("A", "5", "2022-11-15-010000", "en", "processed/pageviews-2022-11-15-010000.json", dt.datetime(2022, 11, 15, 3))],
+        "title string, vcount string, ymdh string, prj string, file_name string, landed_at timestamp",
+    )
+    backfill_days(recs, path, d1, dt.date(2022, 11, 17))
+    got = helpers.spark_rows(read_table(spark, path, HOURLY))
+    assert got == Counter([("A", dt.datetime(2022, 11, 15, 1), d1, 5)])
