@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pagegraph.operators import graph
 from pagegraph.plans.view_jobs import hourly
@@ -142,7 +141,3 @@ def two_hop_reach_size(spark: SparkSession, root: str) -> DataFrame:
     """Titles within one and two links of each article."""
     return graph.two_hop_reach(edges(spark, root))
 
-
-def page_titles(spark: SparkSession, root: str) -> DataFrame:
-    """Article id and title pairs (used by exports and tests)."""
-    return graph.articles(tables.wiki_page(spark, root)).select("page_id", F.col("page_title"))
