@@ -43,7 +43,9 @@ def distinct_titles(lines: DataFrame) -> DataFrame:
     """Estimated distinct titles per (project, UTC day)."""
     rows = accepted_copies(lines)
     return rows.groupBy("prj", F.to_date("ts").alias("day")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("title", DISTINCT_LG_K)).cast("double").alias("est_titles")
+        F.hll_sketch_estimate(F.hll_sketch_agg("title", DISTINCT_LG_K))
+        .cast("double")
+        .alias("est_titles")
     )
 
 
@@ -88,5 +90,7 @@ def sampled_totals(
 def backlink_counts(edges: DataFrame) -> DataFrame:
     """Estimated distinct sources per target title."""
     return edges.groupBy(F.col("pgto").alias("title")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("pgfrom", DISTINCT_LG_K)).cast("double").alias("est_sources")
+        F.hll_sketch_estimate(F.hll_sketch_agg("pgfrom", DISTINCT_LG_K))
+        .cast("double")
+        .alias("est_sources")
     )

@@ -41,7 +41,8 @@ def directed_links(edges: DataFrame) -> DataFrame:
 def undirected_links(edges: DataFrame) -> DataFrame:
     """The simple undirected graph as both directions of each pair: (src, dst)."""
     one_way = directed_links(edges)
-    return one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    back = one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    return one_way.unionByName(back).distinct()
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7) -> DataFrame:
@@ -189,7 +190,9 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
         found = cut_lineage(colour_of.where(F.col("title") == F.col("colour")))
         while True:
             back = (
-                same.join(found.select(F.col("title").alias("dst"), "colour"), ["dst", "colour"], "left_semi")
+                same.join(
+                    found.select(F.col("title").alias("dst"), "colour"), ["dst", "colour"], "left_semi"
+                )
                 .select(F.col("src").alias("title"), "colour")
                 .join(found.select("title"), "title", "left_anti")
                 .distinct()

@@ -38,7 +38,9 @@ def read_links_csv(spark: SparkSession, path: str) -> DataFrame:
     return _read_csv(spark, path, WIKI_LINK).select("pl_from", "pl_namespace", "pl_title")
 
 
-def read_graph_json(spark: SparkSession, pages_path: str, links_path: str) -> tuple[DataFrame, DataFrame]:
+def read_graph_json(
+    spark: SparkSession, pages_path: str, links_path: str
+) -> tuple[DataFrame, DataFrame]:
     """Converted page and link JSON Lines, ids cast back to integers.
 
     Returns (pages with page_id, page_namespace = 0, page_title) and
@@ -71,7 +73,9 @@ def _sql_value(token, spark_type: str):
     return F.when(token == "NULL", F.lit(None)).otherwise(token.try_cast(spark_type)).cast(spark_type)
 
 
-def parse_sql_dump(lines: DataFrame, table: str, schema: str, partitions: int | None = None) -> DataFrame:
+def parse_sql_dump(
+    lines: DataFrame, table: str, schema: str, partitions: int | None = None
+) -> DataFrame:
     """Rows of ``INSERT INTO `table` VALUES (...),...;`` lines, typed by ``schema``.
 
     ``lines`` has a ``value`` column of dump text.  Other SQL lines are
