@@ -55,6 +55,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7) -> Dat
     """
     nodes = cut_lineage(graph_nodes(edges))
     n = nodes.count()
+    if n == 0:
+        return nodes.select("title", F.lit(0.0).alias("rank"))
     links = directed_links(edges)
     out_deg = links.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     weighted = cut_lineage(
@@ -151,11 +153,11 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
     repeat on the rest.  Nodes without in-links or out-links among the
     remaining nodes are trimmed first as components of their own.
     """
-    spark = edges.sparkSession
     nodes = cut_lineage(graph_nodes(edges))
     links = cut_lineage(directed_links(edges))
-    done = spark.createDataFrame([], "title string, component string")
-    remaining = nodes
+    # Finished components, as lazy pieces over checkpointed tables.
+    pieces = []
+    remaining, n_remaining = nodes, nodes.count()
     while True:
         # Trim nodes that cannot lie on a cycle among the remaining nodes.
         while True:
@@ -167,16 +169,15 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
             keep = cut_lineage(
                 remaining.join(has_in, "title", "left_semi").join(has_out, "title", "left_semi")
             )
-            trimmed = remaining.join(keep, "title", "left_anti")
-            n_trimmed = trimmed.count()
-            if n_trimmed:
-                done = cut_lineage(
-                    done.unionByName(trimmed.select("title", F.col("title").alias("component")))
-                )
-            remaining, links = keep, cut_lineage(live)
-            if n_trimmed == 0:
+            n_keep = keep.count()
+            if n_keep < n_remaining:
+                trimmed = remaining.join(keep, "title", "left_anti")
+                pieces.append(trimmed.select("title", F.col("title").alias("component")))
+            trimmed_any = n_keep < n_remaining
+            remaining, n_remaining, links = keep, n_keep, cut_lineage(live)
+            if not trimmed_any:
                 break
-        if remaining.isEmpty():
+        if n_remaining == 0:
             break
         colours = _min_label_rounds(links, remaining.select("title", F.col("title").alias("label")))
         colour_of = colours.select("title", F.col("label").alias("colour"))
@@ -188,6 +189,7 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
         )
         same = cut_lineage(same)
         found = cut_lineage(colour_of.where(F.col("title") == F.col("colour")))
+        n_found = found.count()
         while True:
             back = (
                 same.join(
@@ -198,17 +200,21 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
                 .distinct()
             )
             grown = cut_lineage(found.unionByName(back))
-            added = grown.count() - found.count()
-            found = grown
+            n_grown = grown.count()
+            found, added, n_found = grown, n_grown - n_found, n_grown
             if added == 0:
                 break
-        done = cut_lineage(done.unionByName(found.select("title", F.col("colour").alias("component"))))
+        pieces.append(found.select("title", F.col("colour").alias("component")))
         remaining = cut_lineage(remaining.join(found.select("title"), "title", "left_anti"))
+        n_remaining -= n_found
         links = cut_lineage(
             links.join(remaining.select(F.col("title").alias("src")), "src", "left_semi").join(
                 remaining.select(F.col("title").alias("dst")), "dst", "left_semi"
             )
         )
+    done = nodes.select("title", F.col("title").alias("component")).limit(0)
+    for piece in pieces:
+        done = done.unionByName(piece)
     return _with_sizes(done.select("title", F.col("component").alias("label")))
 
 
@@ -216,17 +222,19 @@ def link_distance(edges: DataFrame, root: str) -> DataFrame:
     """Breadth-first distances from ``root``: title, distance, n_paths.
 
     n_paths counts distinct shortest paths over distinct edges; each level's
-    counts are the sums over the previous level's in-neighbours.
+    counts are the sums over the previous level's in-neighbours.  Only the
+    new frontier is checkpointed per level; the reached set is the union of
+    the checkpointed frontiers, whose plan grows by one scan per level.
     """
     links = cut_lineage(
         edges.select(F.col("pgfrom").alias("src"), F.col("pgto").alias("dst")).distinct()
     )
-    spark = edges.sparkSession
-    reached = graph_nodes(edges).where(F.col("title") == root).select(
-        "title", F.lit(0).alias("distance"), F.lit(1).cast("bigint").alias("n_paths")
+    frontier = cut_lineage(
+        graph_nodes(edges)
+        .where(F.col("title") == root)
+        .select("title", F.lit(0).alias("distance"), F.lit(1).cast("bigint").alias("n_paths"))
     )
-    reached = cut_lineage(reached)
-    frontier = reached
+    reached = frontier
     level = 0
     while not frontier.isEmpty():
         level += 1
@@ -238,8 +246,7 @@ def link_distance(edges: DataFrame, root: str) -> DataFrame:
             .select("title", F.lit(level).alias("distance"), "n_paths")
         )
         frontier = cut_lineage(step)
-        reached = cut_lineage(reached.unionByName(frontier))
-    del spark
+        reached = reached.unionByName(frontier)
     return reached
 
 
@@ -275,15 +282,14 @@ def core_numbers(edges: DataFrame) -> DataFrame:
         )
         new = cut_lineage(
             state.join(h, "title", "left").select(
-                "title", "degree", F.least("core", F.coalesce("h", F.lit(0))).alias("core")
+                "title",
+                "degree",
+                F.least("core", F.coalesce("h", F.lit(0))).alias("core"),
+                F.col("core").alias("old"),
             )
         )
-        changed = (
-            new.join(state.select("title", F.col("core").alias("old")), "title")
-            .where(F.col("core") != F.col("old"))
-            .count()
-        )
-        state = new
+        changed = new.where(F.col("core") != F.col("old")).count()
+        state = new.select("title", "degree", "core")
         if changed == 0:
             return state.select("title", "degree", "core")
 
@@ -348,15 +354,13 @@ def label_propagation(edges: DataFrame, max_rounds: int = 10) -> DataFrame:
         )
         new = cut_lineage(
             labels.join(best, "title", "left").select(
-                "title", F.coalesce(F.col("b.label"), F.col("label")).alias("label")
+                "title",
+                F.coalesce(F.col("b.label"), F.col("label")).alias("label"),
+                F.col("label").alias("old"),
             )
         )
-        changed = (
-            new.join(labels.select("title", F.col("label").alias("old")), "title")
-            .where(F.col("label") != F.col("old"))
-            .count()
-        )
-        labels = new
+        changed = new.where(F.col("label") != F.col("old")).count()
+        labels = new.select("title", "label")
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))

@@ -93,3 +93,17 @@ def test_label_propagation_keeps_every_title(graphs):
     for r in got:
         sizes[r["community"]] = sizes.get(r["community"], 0) + 1
     assert all(sizes[r["community"]] == r["size"] for r in got)
+
+
+def test_empty_graph_gives_empty_results(spark):
+    empty = spark.createDataFrame([], "pgfrom string, pgto string")
+    for fn in (
+        algo.page_rank,
+        algo.weakly_connected_components,
+        algo.strongly_connected_components,
+        algo.core_numbers,
+        algo.triangle_counts,
+        algo.label_propagation,
+    ):
+        assert fn(empty).count() == 0, fn.__name__
+    assert algo.link_distance(empty, "A").count() == 0
