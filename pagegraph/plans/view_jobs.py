@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from pagegraph.functions.timekeys import ymdh_day
 from pagegraph.operators import views
 from pagegraph.session import scratch_path
-from pagegraph.sinks.tables import DAILY, HOURLY, read_table, replace_partitions, write_table
+from pagegraph.sinks.tables import (
+    DAILY,
+    HOURLY,
+    read_table,
+    replace_partitions,
+    table_exists,
+    upsert_table,
+    write_table,
+)
 from pagegraph.sources import tables
 
 
@@ -26,9 +34,19 @@ def daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_hourly(records: DataFrame, table_path: str) -> DataFrame:
-    """Compute the English hourly table from records and store it at ``table_path``."""
-    write_table(views.hourly_views(records), table_path, HOURLY)
-    return read_table(records.sparkSession, table_path, HOURLY)
+    """Compute the English hourly table from records and store it at ``table_path``.
+
+    A new table is written in the hourly layout; into an existing table the
+    sums are merged, so a key written again replaces its count and other
+    stored rows stay.
+    """
+    spark = records.sparkSession
+    hourly = views.hourly_views(records)
+    if table_exists(spark, table_path):
+        upsert_table(spark, table_path, hourly, HOURLY)
+    else:
+        write_table(hourly, table_path, HOURLY)
+    return read_table(spark, table_path, HOURLY)
 
 
 def load_daily(records: DataFrame, table_path: str) -> DataFrame:

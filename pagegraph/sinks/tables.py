@@ -97,6 +97,11 @@ def replace_partitions(
                 empty.write.mode("overwrite").format(fmt).save(folder)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a table (or any file) is stored at ``path``."""
+    return _exists(spark, path)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

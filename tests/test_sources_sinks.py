@@ -173,3 +173,16 @@ def test_backfill_empties_a_day_without_recomputed_rows(spark, tmp_dir):
     backfill_days(recs, path, d1, dt.date(2022, 11, 17))
     got = helpers.spark_rows(read_table(spark, path, HOURLY))
     assert got == Counter([("A", dt.datetime(2022, 11, 15, 1), d1, 5)])
+
+
+def test_loading_again_replaces_counts(spark, tmp_dir):
+    recs = tables.view_records(spark, helpers.data_dir("sf0.001"))
+    path = f"{tmp_dir}/hourly"
+    cut = F.lit("2022-11-18").cast("timestamp")
+    load_hourly(recs.where(F.col("landed_at") < cut), path)
+    load_hourly(recs.where(F.col("landed_at") >= cut), path)
+    old = helpers.spark_rows(views.hourly_views(recs.where(F.col("landed_at") < cut)).select("title", "ts", "day", "vcount"))
+    new = helpers.spark_rows(views.hourly_views(recs.where(F.col("landed_at") >= cut)).select("title", "ts", "day", "vcount"))
+    new_keys = {k[:2] for k in new}
+    want = Counter({k: v for k, v in old.items() if k[:2] not in new_keys}) + new
+    assert helpers.spark_rows(read_table(spark, path, HOURLY)) == want
