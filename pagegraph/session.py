@@ -61,9 +61,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     lost executor recomputes from the last checkpoint, not from the start.
     The rows are persisted while the checkpoint is written, so the round is
     computed once rather than once for the count and again for the files.
+    The state is first coalesced (without a shuffle) to at most three
+    partitions per core of the cluster: with many shuffle partitions and
+    little state, every later round would otherwise run hundreds of
+    near-empty tasks.
     """
-    shared_dir(df.sparkSession)
-    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    shared_dir(spark)
+    most = 3 * spark.sparkContext.defaultParallelism
+    held = df.coalesce(most).persist(StorageLevel.MEMORY_AND_DISK)
     out = held.checkpoint(eager=True)
     held.unpersist()
     return out
