@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 import helpers
-from pagegraph.operators import lookup
+from pagegraph.operators import graph, lookup
 from pagegraph.plans import graph_jobs, ingest_jobs, lookup_jobs, view_jobs
 from pagegraph.sinks.tables import HOURLY, read_table, write_table
 from pagegraph.sources import tables
@@ -58,3 +58,16 @@ def test_scan_reads_only_needed_columns(spark):
     plan = _plan(graph_jobs.resolved_edges(spark, helpers.data_dir("sf0.001")))
     assert "pl_from_namespace" not in plan
     assert "page_len" not in plan
+
+
+def test_top_k_limits_rows_before_the_exchange(spark):
+    plan = _plan(view_jobs.top_pages(spark, helpers.data_dir("sf0.001")))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_two_hop_build_reuses_one_aggregation_of_the_edges(spark):
+    df = graph.two_hop_links(graph_jobs.edges(spark, helpers.data_dir("sf0.001")))
+    df.collect()
+    final = _plan(df)
+    assert "isFinalPlan=true" in final
+    assert "ReusedExchange" in final or "ReusedQueryStage" in final
