@@ -55,14 +55,11 @@ def out_adjacency(edges: DataFrame, distinct: bool = False) -> DataFrame:
 def in_adjacency(edges: DataFrame) -> DataFrame:
     """Per target title, the sorted distinct source titles linking to it.
 
-    Edges are de-duplicated first (a shuffle spread over both columns), so
-    the per-target collection only appends distinct titles.
+    ``collect_set`` removes duplicate edges already in the map-side partial
+    aggregation, so the edges cross the network once, grouped by target.
     """
-    return (
-        edges.select("pgfrom", "pgto")
-        .distinct()
-        .groupBy(F.col("pgto").alias("page"))
-        .agg(F.sort_array(F.collect_list("pgfrom")).alias("links"))
+    return edges.groupBy(F.col("pgto").alias("page")).agg(
+        F.sort_array(F.collect_set("pgfrom")).alias("links")
     )
 
 
