@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from pagegraph.llm.tables import slices
 from pagegraph.llm.training import held_out, sigmoid, trained, training_sample
-from pagegraph.llm.words import Words, word_hashes
+from pagegraph.llm.words import Words, mix, word_hashes
 
 PREFIXES = (4, 5, 6)
-FEWEST_TEXTS = 3
-ITERATIONS = 60
+FEWEST_PLACES = 3
+ITERATIONS = 30
 PENALTY = 0.05
 REJECTED = 0.7
 
@@ -43,18 +43,28 @@ def toxic_features(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     """Features that mark toxic words, learned from labels of whole texts.
 
     A feature counts if its share of toxic texts is higher than chance
-    explains, given how many features are tried.
+    explains, given how many features are tried.  It is counted once for each
+    pair of neighbours it stands between, so that passages which many texts
+    copy from each other count once.
     """
     seen = []
     for piece, at in _pieces(texts):
         words = word_hashes(piece, prefixes=PREFIXES)
+        around = np.zeros(len(words.hashes), np.uint64)
+        around[1:] = words.hashes[:-1]
+        around[:-1] += mix(words.hashes[1:])
+        toxic = labels[words.rows + at].astype(np.uint64)
         for line in _features(words):
             has = line > 0
-            pairs = np.unique(np.stack([line[has], words.rows[has].astype(np.uint64)]), axis=1)
-            seen.append(np.stack([pairs[0], labels[pairs[1].astype(np.int64) + at].astype(np.uint64)]))
+            seen.append(np.stack([line[has], (around[has] & ~np.uint64(1)) | toxic[has]]))
     if not seen:
         return np.zeros(0, np.uint64)
-    features, toxic = np.concatenate(seen, axis=1)
+    features, around = np.concatenate(seen, axis=1)
+    order = np.lexsort((around, features))
+    features, around = features[order], around[order]
+    new = np.ones(len(features), bool)
+    new[1:] = (features[1:] != features[:-1]) | (around[1:] != around[:-1])
+    features, toxic = features[new], around[new] & np.uint64(1)
     features, place = np.unique(features, return_inverse=True)
     n = np.bincount(place, minlength=len(features)).astype(float)
     k = np.bincount(place, toxic.astype(float), minlength=len(features))
@@ -62,7 +72,7 @@ def toxic_features(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     with np.errstate(divide="ignore", invalid="ignore"):
         surprise = k * np.log(k / n / share)
         surprise += np.where(n > k, (n - k) * np.log((n - k) / n / (1 - share)), 0)
-    strong = (k >= FEWEST_TEXTS) & (k / n > (1 + share) / 2)
+    strong = (k >= FEWEST_PLACES) & (k / n > (1 + share) / 2)
     return features[strong & (2 * surprise > 2 * np.log(len(features)))]
 
 
@@ -217,8 +227,8 @@ def _logistic(x: np.ndarray, labels: np.ndarray) -> np.ndarray:
     w = np.zeros(2)
     for _ in range(50):
         p = sigmoid(design @ w)
-        slope = design.T @ (labels - p) - 0.1 * w
-        curve = (design * (p * (1 - p))[:, None]).T @ design + 0.1 * np.eye(2)
+        slope = design.T @ (labels - p) - 0.01 * w
+        curve = (design * (p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(2)
         w += np.linalg.solve(curve, slope)
     return w
 
