@@ -6,7 +6,7 @@ import base64
 import hashlib
 import heapq
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -159,42 +159,63 @@ def _vocabulary(spark: SparkSession, path: str):
     return spark.sparkContext.broadcast(tuple(read_ranks(path)))
 
 
-def _map_texts(
-    docs: DataFrame, text_column: str, path: str, name: str, kind: str, convert: Callable
+def encoded(
+    docs: DataFrame,
+    text_column: str,
+    ranks: str | None = None,
+    ids_column: str = "token_ids",
+    check_column: str | None = None,
 ) -> DataFrame:
-    """Append what ``convert(pairs, pieces, text)`` returns to every row."""
-    tokens = _vocabulary(docs.sparkSession, path)
-    docs = docs.drop(name)
+    """``docs`` with the token ids of each text (array of int); null counts as empty.
+
+    ``ranks`` is the path of the rank file; by default the multilingual one
+    in the folder that TOKENIZER_DIR names.  Special tokens are plain text.
+    With ``check_column``, a boolean of that name says whether the ids decode
+    to the text again.  Input columns with the names of new ones are replaced.
+    """
+    tokens = _vocabulary(docs.sparkSession, ranks or default_ranks())
+    new = {ids_column: "array<int>"} | ({check_column: "boolean"} if check_column else {})
+    docs = docs.drop(*new)
     at = docs.columns.index(text_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, pieces = _encoder(tokens.value)
         for batch in slices(batches, at):
-            made = [convert(pairs, pieces, value.as_py()) for value in batch.column(at)]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(made, ARROW_KINDS[kind])], [*batch.schema.names, name]
-            )
-
-    schema = docs.select("*", F.lit(None).cast(kind).alias(name)).schema
-    return docs.mapInArrow(run, schema)
-
+            texts = [value.as_py() or "" for value in batch.column(at)]
+            ids = [encode(text, pieces) for text in texts]
+            made = [pa.array(ids, pa.list_(pa.int32()))]
+            if check_column:
+                made.append(
+                    pa.array([pairs.decode(i) == t.encode() for i, t in zip(ids, texts, strict=True)])
+                )
+            yield pa.RecordBatch.from_arrays([*batch.columns, *made], [*batch.schema.names, *new])
 
-ARROW_KINDS = {"array<int>": pa.list_(pa.int32()), "string": pa.string()}
+    nulls = [F.lit(None).cast(kind).alias(name) for name, kind in new.items()]
+    return docs.mapInArrow(run, docs.select("*", *nulls).schema)
 
 
-def encoded(
-    docs: DataFrame, text_column: str, ranks: str | None = None, ids_column: str = "token_ids"
+def decoded(
+    docs: DataFrame, ids_column: str, ranks: str | None = None, text_column: str = "text"
 ) -> DataFrame:
-    """``docs`` with the token ids of each text (array of int); null counts as empty.
+    """``docs`` with the text that each array of ids stands for; null counts as none.
 
-    ``ranks`` is the path of the rank file; by default the multilingual one
-    in the folder that TOKENIZER_DIR names.  Special tokens are plain text.
-    An input column with the name of the new one is replaced.
+    Ids that break off inside a character leave a replacement character.
     """
-    return _map_texts(
-        docs, text_column, ranks or default_ranks(), ids_column, "array<int>",
-        lambda pairs, pieces, text: encode(text or "", pieces),
-    )
+    tokens = _vocabulary(docs.sparkSession, ranks or default_ranks())
+    docs = docs.drop(text_column)
+    at = docs.columns.index(ids_column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, _ = _encoder(tokens.value)
+        for batch in batches:
+            texts = [
+                pairs.decode(ids.as_py() or []).decode("utf-8", "replace") for ids in batch.column(at)
+            ]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, text_column]
+            )
+
+    return docs.mapInArrow(run, docs.select("*", F.lit("").alias(text_column)).schema)
 
 
 def default_ranks() -> str:

@@ -68,7 +68,7 @@ def toxic_features(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     features, place = np.unique(features, return_inverse=True)
     n = np.bincount(place, minlength=len(features)).astype(float)
     k = np.bincount(place, toxic.astype(float), minlength=len(features))
-    share = min(max(labels.mean(), 1e-3), 1 - 1e-3)
+    share = min(max(float(labels.mean()), 1e-3), 1 - 1e-3)
     with np.errstate(divide="ignore", invalid="ignore"):
         surprise = k * np.log(k / n / share)
         surprise += np.where(n > k, (n - k) * np.log((n - k) / n / (1 - share)), 0)
@@ -273,17 +273,29 @@ def scored(
     return docs.mapInArrow(run, schema)
 
 
+def toxicity_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The labels to learn from; a third of the ids is left out to measure the scores."""
+    return spark.read.parquet(f"{root}/labels.parquet").where(~held_out("doc_id", 3, 1))
+
+
 def trained_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` (with doc_id, text) scored by a model trained on ``labels`` (doc_id, toxic)."""
     sample, prior = training_sample(docs, labels, "doc_id", "text", "toxic")
     return scored(docs, "text", trained(sample, fit), prior)
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose texts score below the limit for rejection."""
+    columns = docs.columns
+    own = ["doc_id" if c == "doc_id" else "text" if c == "text" else f"c{i}" for i, c in enumerate(columns)]
+    kept = trained_scores(docs.toDF(*own), labels).where(F.col("score") < REJECTED)
+    return kept.select(*[F.col(a).alias(b) for a, b in zip(own, columns, strict=True)])
+
+
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's toxicity score, from labels of two thirds of the ids."""
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{root}/labels.parquet").where(~held_out("doc_id", 3, 1))
-    return trained_scores(documents, labels).select(
+    return trained_scores(documents, toxicity_labels(spark, root)).select(
         "doc_id",
         held_out("doc_id", 3, 1).alias("held_out"),
         "score",

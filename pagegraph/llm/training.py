@@ -60,7 +60,8 @@ def training_sample(
 def trained(sample: DataFrame, fit: Callable[..., dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
     """Run ``fit(texts, labels)`` over the whole sample in one task.
 
-    Only the model, a few named arrays, comes back to the caller.
+    Only the model, a few named arrays, comes back to the caller.  ``fit`` must
+    also accept a sample without rows.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,8 +72,8 @@ def trained(sample: DataFrame, fit: Callable[..., dict[str, np.ndarray]]) -> dic
         yield pa.RecordBatch.from_arrays([pa.array([out.getvalue()], pa.binary())], ["model"])
 
     model = sample.repartition(1).mapInArrow(run, "model binary").first()
-    if model is None:
-        raise ValueError("the model's task returned nothing")
+    if model is None:  # no task runs for an empty sample
+        return fit(pa.array([], pa.string()), np.zeros(0, np.int32))
     with np.load(io.BytesIO(bytes(model["model"]))) as arrays:
         return dict(arrays)
 
