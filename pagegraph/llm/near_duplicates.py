@@ -16,9 +16,9 @@ from pagegraph.llm.words import BASE, mix, shingles, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS = 21
-BAND_REGISTERS = 6
-LEADERS = 4
+BANDS = 18
+BAND_REGISTERS = 5
+MORE_LEADERS = 8
 
 SKETCH_SCHEMA = (
     "row_key bigint, doc {id}, text_key bigint, bands array<bigint>, shingles binary"
@@ -79,7 +79,7 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             y = np.frombuffer(two.as_buffer(), np.uint32)
             both = len(np.intersect1d(x, y))
             keep.append(both >= SIMILARITY * (len(x) + len(y) - both))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        yield batch.select(["a", "b", "group_a", "group_b"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -90,8 +90,11 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """
     one = sets.select(F.col("text_key").alias("a"), F.col("shingles").alias("one"))
     two = sets.select(F.col("text_key").alias("b"), F.col("shingles").alias("two"))
-    return pairs.join(two, "b").join(one, "a").select("a", "b", "one", "two").mapInArrow(
-        _similar, "a bigint, b bigint"
+    return (
+        pairs.join(two.hint("merge"), "b")
+        .join(one.hint("merge"), "a")
+        .select("a", "b", "group_a", "group_b", "one", "two")
+        .mapInArrow(_similar, "a bigint, b bigint, group_a bigint, group_b bigint")
     )
 
 
@@ -104,10 +107,10 @@ def near_duplicates(docs: DataFrame, id_column: str, text_column: str) -> DataFr
     with fewer than five words has one shingle of them all.
 
     Candidates are texts that agree in all registers of at least one band of
-    their sketches.  Within a band's bucket, members are compared with a few
-    leaders instead of with each other.  Buckets that still hold several
-    groups get new leaders until a pass finds no further link, so a group of
-    any size costs a number of comparisons in proportion to its members.
+    their sketches.  Within a band's bucket, members are compared with a
+    leader instead of with each other.  Buckets that still hold several groups
+    get new leaders, several at a time, until these find no further link.  So
+    a group of any size costs comparisons in proportion to its members.
 
     Returns one row for each input row: the id, ``row_key`` (see
     ``tables.row_key``), ``group_id`` (the group's smallest id), ``group_size``
@@ -122,68 +125,87 @@ def near_duplicates(docs: DataFrame, id_column: str, text_column: str) -> DataFr
     )
     schema = SKETCH_SCHEMA.format(id=rows.schema["doc"].dataType.simpleString())
     sketched = stored(rows.mapInArrow(_sketches, schema), "sketches")
-    buckets = stored(
-        sketched.select("text_key", F.explode("bands").alias("bucket"))
-        .distinct()
-        .transform(_shared_buckets),
+    open_buckets = stored(
+        _unsettled(
+            sketched.select(
+                F.explode("bands").alias("bucket"), "text_key", F.col("text_key").alias("group")
+            )
+        ).distinct(),
         "buckets",
     )
-    members = buckets.select("text_key").distinct()
+    members = open_buckets.select(F.col("text_key").alias("member")).distinct()
     sets = stored(
         sketched.select("text_key", "shingles")
-        .join(members, "text_key", "left_semi")
+        .join(members.hint("shuffle_hash"), F.col("text_key") == F.col("member"), "left_semi")
         .dropDuplicates(["text_key"]),
         "shingles",
     )
-    links, groups, attempt = None, None, 0
-    while True:
-        pairs = _leader_pairs(buckets, groups, attempt)
+    merges, leaders = [], 1
+    while not open_buckets.isEmpty():
+        pairs = _leader_pairs(open_buckets, leaders, seed=len(merges))
         found = stored(_verified(pairs, sets), "near-links")
-        if found.isEmpty():
+        if found.isEmpty() and leaders > 1:
             break
-        links = found if links is None else links.union(found)
-        groups = stored(components(links), "near-groups")
-        attempt += 1
-    return _with_groups(sketched, groups, id_column)
+        merged = components(found.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
+        merges.append(merged)
+        open_buckets = stored(
+            _unsettled(
+                open_buckets.join(merged, F.col("group") == F.col("node"), "left").select(
+                    "bucket", "text_key", F.coalesce("component", "group").alias("group")
+                )
+            ),
+            "buckets",
+        )
+        leaders = MORE_LEADERS
+    return _with_groups(sketched, _all_groups(merges), id_column)
 
 
-def _shared_buckets(buckets: DataFrame) -> DataFrame:
-    """Leave out the buckets that hold a single text."""
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    return buckets.join(shared.select("bucket"), "bucket", "left_semi")
+def _unsettled(buckets: DataFrame) -> DataFrame:
+    """The buckets whose members are not all in one group."""
+    several = (
+        buckets.groupBy("bucket")
+        .agg(F.min("group").alias("low"), F.max("group").alias("high"))
+        .where("low <> high")
+        .select("bucket")
+    )
+    return buckets.join(several, "bucket", "left_semi")
 
 
-def _leader_pairs(buckets: DataFrame, groups: DataFrame | None, attempt: int) -> DataFrame:
-    """Pairs of a bucket's leaders with its members outside the leader's group."""
-    if groups is None:
-        placed = buckets.withColumn("component", F.col("text_key"))
-    else:
-        placed = buckets.join(
-            groups.withColumnRenamed("node", "text_key"), "text_key", "left"
-        ).withColumn("component", F.coalesce("component", "text_key"))
+def _leader_pairs(buckets: DataFrame, leaders: int, seed: int) -> DataFrame:
+    """Pairs of a bucket's leaders with its members outside the leader's group.
+
+    Leaders have the smallest hashes, so buckets with common members tend to
+    have the same ones.
+    """
     chosen = [
-        F.min(F.struct(F.xxhash64("text_key", F.lit(attempt * LEADERS + k)), "text_key", "component"))
-        for k in range(LEADERS)
+        F.min(F.struct(F.xxhash64("text_key", F.lit(f"{seed}-{k}")), "text_key", "group"))
+        for k in range(leaders)
     ]
-    leaders = (
-        placed.groupBy("bucket")
-        .agg(
-            F.array_distinct(F.array(*chosen)).alias("leaders"),
-            F.min("component").alias("low"),
-            F.max("component").alias("high"),
-        )
-        .where("low <> high")
-        .select("bucket", "leaders")
-    )
+    led = buckets.groupBy("bucket").agg(F.array_distinct(F.array(*chosen)).alias("leaders"))
     return (
-        placed.join(leaders, "bucket")
+        buckets.join(led, "bucket")
         .withColumn("leader", F.explode("leaders"))
-        .where("leader.component <> component")
-        .select(F.col("leader.text_key").alias("a"), F.col("text_key").alias("b"))
+        .where("leader.group <> group")
+        .select(
+            F.col("leader.text_key").alias("a"),
+            F.col("text_key").alias("b"),
+            F.col("leader.group").alias("group_a"),
+            F.col("group").alias("group_b"),
+        )
         .distinct()
     )
 
 
+def _all_groups(merges: list[DataFrame]) -> DataFrame | None:
+    """The groups of texts after all passes, from what each pass merged."""
+    if len(merges) < 2:
+        return merges[0] if merges else None
+    together = merges[0]
+    for more in merges[1:]:
+        together = together.union(more)
+    return components(together.select(F.col("node").alias("a"), F.col("component").alias("b")))
+
+
 def _with_groups(sketched: DataFrame, groups: DataFrame | None, id_column: str) -> DataFrame:
     rows = sketched.select("row_key", "doc", "text_key")
     if groups is not None:
