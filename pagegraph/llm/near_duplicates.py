@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +17,8 @@ from pagegraph.llm.words import BASE, mix, shingles, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS = 18
-BAND_REGISTERS = 5
+BANDS = 28
+BAND_REGISTERS = 7
 MORE_LEADERS = 8
 
 SKETCH_SCHEMA = (
@@ -134,11 +135,14 @@ def near_duplicates(docs: DataFrame, id_column: str, text_column: str) -> DataFr
         "buckets",
     )
     members = open_buckets.select(F.col("text_key").alias("member")).distinct()
-    sets = stored(
+    # Dealt by text once and kept, so that no pass moves the sets again.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sets = (
         sketched.select("text_key", "shingles")
         .join(members.hint("shuffle_hash"), F.col("text_key") == F.col("member"), "left_semi")
-        .dropDuplicates(["text_key"]),
-        "shingles",
+        .repartition(partitions, "text_key")
+        .dropDuplicates(["text_key"])
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     merges, leaders = [], 1
     while not open_buckets.isEmpty():
@@ -157,6 +161,7 @@ def near_duplicates(docs: DataFrame, id_column: str, text_column: str) -> DataFr
             "buckets",
         )
         leaders = MORE_LEADERS
+    sets.unpersist()
     return _with_groups(sketched, _all_groups(merges), id_column)
 
 
