@@ -67,8 +67,13 @@ def exact_duplicates(
             F.count("*").alias("group_size"),
         )
     )
+    # Texts without a hash stay out of the join, where they would share one key.
+    unique = hashed.where("text_hash is null").select(
+        *hashed.columns, F.lit(None).alias("first"), F.lit(None).alias("group_size")
+    )
+    grouped = hashed.join(groups, "text_hash").select(*unique.columns)
     alone = F.col("first").isNull()
-    return hashed.join(groups, "text_hash", "left").select(
+    return grouped.union(unique).select(
         F.col("doc").alias(id_column),
         *[F.col(k).alias(c) for c, k in zip(keep_columns, carried, strict=True)],
         "row_key",
