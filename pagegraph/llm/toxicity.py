@@ -22,8 +22,8 @@ from pagegraph.llm.words import Words, mix, word_hashes
 
 PREFIXES = (4, 5, 6)
 FEWEST_PLACES = 3
-ITERATIONS = 30
-PENALTY = 0.05
+ITERATIONS = 40
+PENALTY = 0.01
 REJECTED = 0.7
 
 
@@ -202,7 +202,7 @@ def fit(texts: pa.Array, labels: np.ndarray) -> dict[str, np.ndarray]:
         slope_s = np.array([likelihood(shared + s) - likelihood(shared - s) for s in step]) / 2e-3
         rate_w += slope**2
         rate_s += slope_s**2
-        weights += 0.5 * slope / np.sqrt(rate_w + 1e-9)
+        weights += 1.0 * slope / np.sqrt(rate_w + 1e-9)
         shared += 0.5 * slope_s / np.sqrt(rate_s + 1e-9)
     evidence = np.concatenate(
         [_evidence(chain, weights, shared)[1] for chain, _ in chains] or [np.zeros(0)]
