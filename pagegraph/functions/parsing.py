@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A view count is a base-10 integer: ASCII digits with an optional sign.
-COUNT_PATTERN = r"^[+-]?[0-9]+$"
+COUNT_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Hour stamp inside a dump file's base name: pageviews-YYYYMMDD-HHmmss.
 DUMP_HOUR_PATTERN = r"(?:pageviews|projectviews)-([0-9]{8})-([0-9]{2})[0-9]{4}"

@@ -19,11 +19,10 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagegraph.operators.ingest import LINE_KEY, file_hours, parsed_lines
-from pagegraph.operators.joins import broadcast_if_small
 
 # log2 of the register count of the distinct-count sketches.
 DISTINCT_LG_K = 14
@@ -31,6 +30,11 @@ DISTINCT_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 
 
+def _counted(column: str) -> Column:
+    """The text with a sign before it, because sketches leave out empty texts."""
+    return F.concat(F.lit("="), F.col(column))
+
+
 def accepted_copies(lines: DataFrame, root: str = "pageviews/") -> DataFrame:
     """Accepted lines with their hour, repeated copies still present."""
     rows = parsed_lines(lines, root).where(F.col("reason").isNull())
@@ -43,7 +47,7 @@ def distinct_titles(lines: DataFrame) -> DataFrame:
     """Estimated distinct titles per (project, UTC day)."""
     rows = accepted_copies(lines)
     return rows.groupBy("prj", F.to_date("ts").alias("day")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("title", DISTINCT_LG_K))
+        F.hll_sketch_estimate(F.hll_sketch_agg(_counted("title"), DISTINCT_LG_K))
         .cast("double")
         .alias("est_titles")
     )
@@ -62,11 +66,11 @@ def count_quantiles(accepted: DataFrame) -> DataFrame:
 def heavy_hitters(daily_en: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Titles with at least ``min_share`` of their day's views.
 
-    ``daily_en`` holds one row per (day, title) with views; the day totals
-    are a one-row-per-day aggregate, broadcast after a size check.
+    ``daily_en`` holds one row per (day, title) with views; the totals have
+    one short row per day, so they are small however many titles there are.
     """
     totals = daily_en.groupBy("day").agg(F.sum("vcount").alias("total"))
-    joined = daily_en.join(broadcast_if_small(totals), "day")
+    joined = daily_en.join(F.broadcast(totals), "day")
     return joined.where(F.col("vcount") >= F.lit(min_share) * F.col("total")).select(
         "day", "title", F.col("vcount").cast("double").alias("est_views")
     )
@@ -90,7 +94,7 @@ def sampled_totals(
 def backlink_counts(edges: DataFrame) -> DataFrame:
     """Estimated distinct sources per target title."""
     return edges.groupBy(F.col("pgto").alias("title")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("pgfrom", DISTINCT_LG_K))
+        F.hll_sketch_estimate(F.hll_sketch_agg(_counted("pgfrom"), DISTINCT_LG_K))
         .cast("double")
         .alias("est_sources")
     )

@@ -261,3 +261,68 @@ def two_hop_reach(edges: DataFrame) -> DataFrame:
             F.coalesce("within_2", F.lit(0)).alias("within_2"),
         )
     )
+
+
+def co_linked_titles(edges: DataFrame, most: int = 10) -> DataFrame:
+    """For each linked title, the titles most often linked from the same articles.
+
+    Returns title, rank (1 to ``most``, ties to the least related title),
+    related_title and n_articles, the distinct articles that link to both.
+    """
+    links = edges.select("pgfrom", F.col("pgto").alias("title")).distinct()
+    related = links.select("pgfrom", F.col("title").alias("related_title"))
+    counts = (
+        links.join(related, "pgfrom")
+        .where("title <> related_title")
+        .groupBy("title", "related_title")
+        .agg(F.count(F.lit(1)).alias("n_articles"))
+    )
+    order = Window.partitionBy("title").orderBy(F.desc("n_articles"), "related_title")
+    return (
+        counts.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= most)
+        .select("title", "rank", "related_title", "n_articles")
+    )
+
+
+def article_features(pages: DataFrame, links: DataFrame, daily: DataFrame) -> DataFrame:
+    """One row per article with its views, active days, and links out and in.
+
+    Stored view titles are percent-decoded once, so encoded and raw spellings
+    add up; a title whose bytes are not UTF-8 stays as it is.
+    """
+    literal = F.regexp_replace(F.regexp_replace("title", r"%(?![0-9A-Fa-f]{2})", "%25"), r"\+", "%2B")
+    plain = F.url_decode(literal)
+    broken = plain.contains("\ufffd") & ~F.col("title").contains("\ufffd")
+    viewed = (
+        daily.select(F.when(broken, F.col("title")).otherwise(plain).alias("page_title"), "day", "vcount")
+        .groupBy("page_title")
+        .agg(F.sum("vcount").alias("views"), F.count_distinct("day").alias("active_days"))
+    )
+    to_articles = links.where("pl_namespace = 0").select("pl_from", "pl_title").distinct()
+    out = to_articles.groupBy(F.col("pl_from").alias("page_id")).agg(
+        F.count("pl_title").alias("n_out")
+    )
+    incoming = to_articles.groupBy(F.col("pl_title").alias("page_title")).agg(
+        F.count("pl_from").alias("n_linking")
+    )
+    own = to_articles.select(
+        F.col("pl_from").alias("page_id"), F.col("pl_title").alias("page_title"), F.lit(1).alias("own")
+    )
+    zero = F.lit(0).cast("bigint")
+    return (
+        articles(pages)
+        .select("page_id", "page_title")
+        .join(viewed, "page_title", "left")
+        .join(out, "page_id", "left")
+        .join(incoming, "page_title", "left")
+        .join(own, ["page_id", "page_title"], "left")
+        .select(
+            "page_id",
+            "page_title",
+            F.coalesce("views", zero).alias("views"),
+            F.coalesce("active_days", zero).cast("int").alias("active_days"),
+            F.coalesce("n_out", zero).alias("n_out"),
+            (F.coalesce("n_linking", zero) - F.coalesce("own", zero)).alias("n_in"),
+        )
+    )

@@ -2,7 +2,7 @@
 
 Nodes are titles (every pgfrom or pgto of the resolved edges).  Each
 algorithm runs rounds of joins and aggregations; after every round the state
-is checkpointed to the shared checkpoint folder, which cuts the lineage so
+is stored in the shared checkpoint folder, which cuts the lineage so
 plans stay short and a lost executor recomputes only the current round.
 Loops end on a convergence test computed by Spark (a count or a max); only
 that one number reaches the driver.
@@ -332,18 +332,20 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     )
 
 
-def label_propagation(edges: DataFrame, max_rounds: int = 10) -> DataFrame:
+def label_propagation(edges: DataFrame) -> DataFrame:
     """Communities by synchronous label propagation on the undirected graph.
 
     Every title starts with its own label.  In each round every title adopts
     the label most frequent among its neighbours, ties to the least label;
     titles without neighbours keep theirs.  Rounds stop when no label
-    changes or after ``max_rounds``.  Returns title, community (a label),
+    changes, or when labels only swap back and forth between two states, as
+    synchronous rounds can.  Returns title, community (a label),
     size (titles sharing it).
     """
     links = cut_lineage(undirected_links(edges))
     labels = cut_lineage(graph_nodes(edges).select("title", F.col("title").alias("label")))
-    for _ in range(max_rounds):
+    labels = labels.withColumn("old", F.lit(None).cast("string"))
+    while True:
         counts = (
             links.join(labels.select(F.col("title").alias("dst"), "label"), "dst")
             .groupBy(F.col("src").alias("title"), "label")
@@ -357,11 +359,15 @@ def label_propagation(edges: DataFrame, max_rounds: int = 10) -> DataFrame:
                 "title",
                 F.coalesce(F.col("b.label"), F.col("label")).alias("label"),
                 F.col("label").alias("old"),
+                F.col("old").alias("older"),
             )
         )
-        changed = new.where(F.col("label") != F.col("old")).count()
-        labels = new.select("title", "label")
-        if changed == 0:
+        moved = new.agg(
+            F.count_if(F.col("label") != F.col("old")).alias("once"),
+            F.count_if(~F.col("label").eqNullSafe(F.col("older"))).alias("twice"),
+        ).first()
+        labels = new.select("title", "label", "old")
+        if moved["once"] == 0 or moved["twice"] == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("title", F.col("label").alias("community"), "size")

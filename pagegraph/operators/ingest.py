@@ -159,15 +159,13 @@ def preview_rows(accepted: DataFrame, n: int = 15) -> DataFrame:
 def latest_dump(lines: DataFrame, root: str = "pageviews/") -> DataFrame:
     """The distinct lines of the taken file whose name sorts last.
 
-    The newest name comes from a global max over file names (a tiny
-    aggregate) and is applied as a filter, so only one file's lines survive
-    the scan before de-duplication.
+    The newest name is found first, from the column of names alone, so that
+    the scan can skip the text of all other files.
     """
     taken = taken_lines(lines, root)
-    # A global aggregate has exactly one row, so broadcasting it is bounded.
-    newest = taken.agg(F.max("file_name").alias("newest_file"))
+    newest = taken.agg(F.max("file_name")).first()[0]
     return (
-        taken.join(F.broadcast(newest), F.col("file_name") == F.col("newest_file"))
+        taken.where(F.col("file_name") == F.lit(newest))
         .select("file_name", "line_no", "value")
         .distinct()
     )

@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest side, in bytes of its values, that is sent to every executor.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its values take at most ``max_bytes``, else ``df``.
 
-    The count is an extra job over ``df``, so callers pass small derived
-    tables (one row per file, per project, per request batch), whose count
-    costs a fraction of the main scan.  Larger sides fall back to a shuffled
-    join, where adaptive execution still splits skewed keys.
+    Measuring is an extra job over ``df``, so callers pass small derived
+    tables (one row per file or per request), which cost a fraction of the
+    main scan.  Larger sides fall back to a shuffled join, where adaptive
+    execution still splits skewed keys.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    width = F.lit(0)
+    for name, kind in df.dtypes:
+        width = width + (F.coalesce(F.octet_length(name), F.lit(0)) if kind == "string" else 0) + 8
+    size = df.agg(F.sum(width)).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df

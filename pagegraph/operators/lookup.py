@@ -3,15 +3,14 @@
 The page-view form takes a comma-separated list of titles; the graph form
 takes one title (commas included).  Both normalise what was typed (see
 ``functions.titles``) and look the result up by exact, case-sensitive match.
-Requests are a small table next to the stored hourly and graph tables: when
-the number of distinct requested titles is small enough, it is turned into
-an ``IN`` filter so the Parquet scan skips row groups by their title
-statistics, and the requests side of the join is broadcast.
+Requests are a small table next to the stored hourly and graph tables: the
+requested titles become ranges that the Parquet scan compares with the title
+statistics of its row groups, so most of a stored table is never read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagegraph.functions.titles import normalize_title
@@ -20,19 +19,22 @@ from pagegraph.operators.joins import broadcast_if_small
 PAGEVIEWS_FORM = "pageviews"
 GRAPH_FORM = "graph"
 
-# Up to this many distinct requested titles become a pushed-down IN filter.
-PRUNE_MAX_TITLES = 10_000
+# Requested titles are folded into at most this many ranges for the scan.
+PRUNE_RANGES = 256
 
 
-def request_items(requests: DataFrame) -> DataFrame:
+def request_items(requests: DataFrame, normalize: bool = True) -> DataFrame:
     """Page-view requests split on commas: request_id, pos, raw, title.
 
-    Empty items are kept; pos counts from 0.
+    Empty items are kept; pos counts from 0.  Without ``normalize`` the title
+    is the item exactly as typed, which also finds titles such as ``NASA``.
     """
     rows = requests.where((F.col("form") == PAGEVIEWS_FORM) & F.col("title_text").isNotNull())
     return rows.select(
         "request_id", F.posexplode(F.split("title_text", ",", -1)).alias("pos", "raw")
-    ).select("request_id", "pos", "raw", normalize_title("raw").alias("title"))
+    ).select(
+        "request_id", "pos", "raw", (normalize_title("raw") if normalize else F.col("raw")).alias("title")
+    )
 
 
 def graph_requests(requests: DataFrame) -> DataFrame:
@@ -41,18 +43,37 @@ def graph_requests(requests: DataFrame) -> DataFrame:
     return rows.select("request_id", normalize_title("title_text").alias("title"))
 
 
+def _within(column: Column, ranges: list[tuple[str, str]]) -> Column:
+    """Whether a value lies in one of the sorted ranges, by halving their list."""
+    if len(ranges) == 1:
+        low, high = ranges[0]
+        return (column >= low) & (column <= high)
+    middle = len(ranges) // 2
+    split = ranges[middle][0]
+    return ((column < split) & _within(column, ranges[:middle])) | (
+        (column >= split) & _within(column, ranges[middle:])
+    )
+
+
 def prune_to_titles(table: DataFrame, keys: DataFrame, column: str, key: str = "title") -> DataFrame:
-    """Filter ``table`` to the key values present in ``keys``.
+    """Filter ``table`` to ranges of values that cover those in ``keys``.
 
-    With at most ``PRUNE_MAX_TITLES`` distinct values the filter is a literal
-    ``IN`` list that Parquet uses to skip row groups; otherwise the table is
-    returned unchanged and the following join does the filtering.
+    Any number of keys is folded into at most ``PRUNE_RANGES`` ranges of
+    neighbouring titles.  Parquet compares them with the first and last title
+    of each row group and skips the groups between them; the following join
+    picks the exact titles.
     """
-    distinct = keys.select(key).distinct()
-    values = distinct.limit(PRUNE_MAX_TITLES + 1).collect()
-    if len(values) > PRUNE_MAX_TITLES:
-        return table
-    return table.where(F.col(column).isin([r[0] for r in values]))
+    folded = (
+        keys.select(key)
+        .where(F.col(key).isNotNull())
+        .distinct()
+        .repartitionByRange(PRUNE_RANGES, key)
+        .groupBy(F.spark_partition_id())
+        .agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    )
+    ranges = sorted((row["low"], row["high"]) for row in folded.collect())
+    # Python and Spark both order text by code point.
+    return table.where(_within(F.col(column), ranges) if ranges else F.lit(False))
 
 
 def pageview_lookup(items: DataFrame, hourly: DataFrame) -> DataFrame:

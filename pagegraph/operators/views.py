@@ -52,19 +52,20 @@ def latest_landings(records: DataFrame) -> DataFrame:
     return records.join(broadcast_if_small(latest), ["file_name", "landed_at"], "left_semi")
 
 
-def kept_views(typed: DataFrame, projects: list[str]) -> DataFrame:
-    """Typed rows of the given projects with a title, an hour and a count."""
+def kept_views(typed: DataFrame, projects: list[str] | None) -> DataFrame:
+    """Typed rows of the given projects (None: all) with a title, an hour and a count."""
+    wanted = F.lit(True) if projects is None else F.col("prj").isin(projects)
     return typed.where(
-        F.col("prj").isin(projects)
+        wanted
         & F.col("title").isNotNull()
         & F.col("vcount").isNotNull()
         & F.col("ts").isNotNull()
     )
 
 
-def hourly_views(records: DataFrame, project: str = "en") -> DataFrame:
-    """Sum the counts of one project by (title, hour): title, ts, day, vcount."""
-    kept = kept_views(typed_records(latest_landings(records)), [project])
+def hourly_views(records: DataFrame, project: str | None = "en") -> DataFrame:
+    """Sum the counts of one project (None: all) by (title, hour): title, ts, day, vcount."""
+    kept = kept_views(typed_records(latest_landings(records)), project and [project])
     return (
         kept.groupBy("title", "ts")
         .agg(F.sum("vcount").alias("vcount"))
@@ -108,7 +109,7 @@ def hour_day_keys(records: DataFrame) -> DataFrame:
         hour_key("ymdh").alias("hour_key"),
         day_key("ymdh").alias("day_key"),
         ymdh_time("ymdh").alias("ts"),
-        epoch_millis(ymdh_hour("ymdh")).alias("epoch_ms"),
+        F.when(ymdh_time("ymdh").isNotNull(), epoch_millis(ymdh_hour("ymdh"))).alias("epoch_ms"),
     )
 
 
@@ -266,6 +267,39 @@ def view_spikes(
     )
 
 
+def spike_spillover(spikes: DataFrame, edges: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Views of the pages a spiking page links to, in the day before and after.
+
+    One row per spike (title, ts) and distinct linked title other than itself.
+    ``gain`` is views_after minus views_before; hours without views add nothing.
+    """
+    links = (
+        edges.where("pgfrom <> pgto")
+        .select(F.col("pgfrom").alias("title"), F.col("pgto").alias("linked_title"))
+        .distinct()
+    )
+    day = F.make_interval(hours=F.lit(24))
+    views = hourly.select(F.col("title").alias("viewed"), F.col("ts").alias("hour"), "vcount")
+    near = (
+        (F.col("viewed") == F.col("linked_title"))
+        & (F.col("hour") >= F.col("ts") - day)
+        & (F.col("hour") < F.col("ts") + day)
+    )
+    before = F.sum(F.when(F.col("hour") < F.col("ts"), F.col("vcount")))
+    after = F.sum(F.when(F.col("hour") >= F.col("ts"), F.col("vcount")))
+    return (
+        spikes.select("title", "ts")
+        .join(links, "title")
+        .join(views, near, "left")
+        .groupBy("title", "ts", "linked_title")
+        .agg(
+            F.coalesce(before, F.lit(0)).alias("views_before"),
+            F.coalesce(after, F.lit(0)).alias("views_after"),
+        )
+        .withColumn("gain", F.col("views_after") - F.col("views_before"))
+    )
+
+
 def longest_active_run(hourly: DataFrame) -> DataFrame:
     """Per title, its longest run of consecutive stored hours (earliest on ties)."""
     w = Window.partitionBy("title").orderBy("ts")

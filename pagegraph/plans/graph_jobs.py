@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagegraph.operators import graph
-from pagegraph.plans.view_jobs import hourly
-from pagegraph.session import scratch_path
+from pagegraph.operators import graph, views
+from pagegraph.plans.view_jobs import daily, hourly
+from pagegraph.session import cut_lineage, scratch_path
 from pagegraph.sinks.tables import GRAPH, read_table, write_json_lines, write_table
 from pagegraph.sources import tables
 
@@ -141,3 +141,20 @@ def two_hop_reach_size(spark: SparkSession, root: str) -> DataFrame:
     """Titles within one and two links of each article."""
     return graph.two_hop_reach(edges(spark, root))
 
+
+def co_linked_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Related reading: titles often linked from the same articles."""
+    return graph.co_linked_titles(edges(spark, root))
+
+
+def article_features(spark: SparkSession, root: str) -> DataFrame:
+    """Traffic and link figures of every article."""
+    return graph.article_features(
+        tables.wiki_page(spark, root), tables.wiki_link(spark, root), daily(spark, root)
+    )
+
+
+def spike_spillover(spark: SparkSession, root: str) -> DataFrame:
+    """Views of linked pages before and after each view spike."""
+    stored = cut_lineage(hourly(spark, root))
+    return views.spike_spillover(views.view_spikes(stored), edges(spark, root), stored)

@@ -136,3 +136,42 @@ views AS (SELECT title, CAST(sum(vcount) AS BIGINT) AS views FROM hourly GROUP B
 SELECT r.title, r.n_links, r.n_sources, COALESCE(v.views, 0) AS views
 FROM red r LEFT JOIN views v USING (title)
 """
+
+CO_LINKED_TITLES_SQL = f"""
+WITH {EDGES_CTE},
+links AS (SELECT DISTINCT pgfrom, pgto FROM edges),
+counts AS (
+    SELECT a.pgto AS title, b.pgto AS related_title, count(*) AS n_articles
+    FROM links a JOIN links b ON a.pgfrom = b.pgfrom AND a.pgto <> b.pgto GROUP BY ALL
+)
+SELECT title, CAST(row_number() OVER w AS INTEGER) AS rank, related_title, n_articles
+FROM counts WINDOW w AS (PARTITION BY title ORDER BY n_articles DESC, related_title)
+QUALIFY row_number() OVER w <= 10
+"""
+
+SPIKE_SPILLOVER_SQL = f"""
+WITH {HOURLY_CTE}, {EDGES_CTE},
+trail AS (
+    SELECT a.title, a.ts, a.vcount, COALESCE(sum(b.vcount), 0) / 24.0 AS mean
+    FROM hourly a LEFT JOIN hourly b
+      ON a.title = b.title AND b.ts < a.ts AND b.ts >= a.ts - INTERVAL 24 HOUR
+    GROUP BY a.title, a.ts, a.vcount
+),
+spikes AS (
+    SELECT title, ts FROM trail
+    WHERE ts >= (SELECT min(ts) FROM hourly) + INTERVAL 24 HOUR AND vcount >= 100 AND vcount > 5 * mean
+),
+linked AS (
+    SELECT DISTINCT s.title, s.ts, e.pgto AS linked_title
+    FROM spikes s JOIN edges e ON e.pgfrom = s.title AND e.pgto <> s.title
+),
+sums AS (
+    SELECT l.title, l.ts, l.linked_title,
+           CAST(COALESCE(sum(h.vcount) FILTER (WHERE h.ts < l.ts), 0) AS BIGINT) AS views_before,
+           CAST(COALESCE(sum(h.vcount) FILTER (WHERE h.ts >= l.ts), 0) AS BIGINT) AS views_after
+    FROM linked l LEFT JOIN hourly h ON h.title = l.linked_title
+     AND h.ts >= l.ts - INTERVAL 24 HOUR AND h.ts < l.ts + INTERVAL 24 HOUR
+    GROUP BY ALL
+)
+SELECT *, views_after - views_before AS gain FROM sums
+"""

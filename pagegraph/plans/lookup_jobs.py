@@ -29,6 +29,13 @@ def pageview_lookup(spark: SparkSession, root: str) -> DataFrame:
     return lookup.pageview_lookup(items, stored)
 
 
+def exact_title_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly history of every page-view request item exactly as typed."""
+    stored = load_hourly(tables.view_records(spark, root), scratch_path(spark, "hourly"))
+    items = lookup.request_items(tables.title_requests(spark, root), normalize=False)
+    return lookup.pageview_lookup(items, stored).drop("rank")
+
+
 def graph_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Every graph request's stored two-hop rows."""
     return lookup.graph_lookup(tables.title_requests(spark, root), _stored_graph(spark, root))

@@ -143,3 +143,9 @@ SELECT n.request_id,
        n.title, CAST(COALESCE(v.views, 0) AS BIGINT) AS views
 FROM neighbours n LEFT JOIN views v USING (title)
 """
+
+EXACT_TITLE_LOOKUP_SQL = f"""
+WITH {ITEMS_CTE}, {HOURLY_CTE}
+SELECT i.request_id, i.pos, i.raw AS title, h.ts, h.vcount
+FROM items i JOIN hourly h ON h.title = i.raw
+"""

@@ -58,13 +58,13 @@ def load_daily(records: DataFrame, table_path: str) -> DataFrame:
 def backfill_days(records: DataFrame, table_path: str, start: dt.date, end: dt.date) -> None:
     """Recompute English hourly sums for days [start, end) and replace those days.
 
-    Records outside the range are filtered out by their text day key before
-    anything else.  Every day of the range is replaced completely (a day
+    Each file's latest landing is chosen first, because it may hold another day
+    than the landing it replaces.  Every day of the range is replaced completely (a day
     without recomputed rows is emptied) and other days stay, so rerunning
     (also after a stop part way) gives the same table.
     """
     day = ymdh_day("ymdh")
-    in_range = records.where((day >= F.lit(start)) & (day < F.lit(end)))
+    in_range = views.latest_landings(records).where((day >= F.lit(start)) & (day < F.lit(end)))
     days = [start + dt.timedelta(days=i) for i in range((end - start).days)]
     replace_partitions(views.hourly_views(in_range), table_path, HOURLY, values=days)
 
@@ -84,6 +84,11 @@ def hourly_views_load(spark: SparkSession, root: str) -> DataFrame:
     return load_hourly(tables.view_records(spark, root), scratch_path(spark, "hourly"))
 
 
+def all_project_hourly_views(spark: SparkSession, root: str) -> DataFrame:
+    """Views per title and hour over all projects together."""
+    return views.hourly_views(tables.view_records(spark, root), project=None)
+
+
 def daily_views_load(spark: SparkSession, root: str) -> DataFrame:
     """English views per title and day, stored as the daily table."""
     return load_daily(tables.view_records(spark, root), scratch_path(spark, "daily"))

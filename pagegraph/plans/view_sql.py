@@ -36,12 +36,20 @@ FROM view_records
 HOUR_DAY_KEYS_SQL = """
 SELECT ymdh, substr(ymdh, 1, 13) AS hour_key, substr(ymdh, 1, 10) AS day_key,
        try_strptime(ymdh, '%Y-%m-%d-%H%M%S') AS ts,
-       epoch_ms(try_strptime(substr(ymdh, 1, 13), '%Y-%m-%d-%H')) AS epoch_ms
+       CASE WHEN try_strptime(ymdh, '%Y-%m-%d-%H%M%S') IS NOT NULL
+            THEN epoch_ms(try_strptime(substr(ymdh, 1, 13), '%Y-%m-%d-%H')) END AS epoch_ms
 FROM (SELECT DISTINCT ymdh FROM view_records)
 """
 
 HOURLY_VIEWS_LOAD_SQL = f"WITH {HOURLY_CTE} SELECT title, ts, day, vcount FROM hourly"
 
+ALL_PROJECT_HOURLY_VIEWS_SQL = f"""
+WITH {HOURLY_CTE}
+SELECT title, ts, CAST(ts AS DATE) AS day, CAST(sum(vcount) AS BIGINT) AS vcount
+FROM typed WHERE title IS NOT NULL AND vcount IS NOT NULL AND ts IS NOT NULL
+GROUP BY title, ts
+"""
+
 DAILY_VIEWS_LOAD_SQL = f"WITH {HOURLY_CTE} SELECT day, title, vcount FROM daily"
 
 ALL_ACCESS_HOURLY_VIEWS_SQL = f"""

@@ -14,7 +14,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -55,22 +54,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it.
+    """Store ``df`` as a table in the shared folder and return it read back.
 
     Iterative jobs call this between rounds so that plans stay short and a
-    lost executor recomputes from the last checkpoint, not from the start.
-    The rows are persisted while the checkpoint is written, so the round is
-    computed once rather than once for the count and again for the files.
-    The state is first coalesced (without a shuffle) to at most three
-    partitions per core of the cluster: with many shuffle partitions and
-    little state, every later round would otherwise run hundreds of
-    near-empty tasks.
+    lost executor reads the last round again instead of starting over.  Spark
+    packs the stored files into read tasks by their size, so small state takes
+    few tasks and large state as many as it needs.
     """
     spark = df.sparkSession
-    shared_dir(spark)
-    most = 3 * spark.sparkContext.defaultParallelism
-    held = df.coalesce(most).persist(StorageLevel.MEMORY_AND_DISK)
-    out = held.checkpoint(eager=True)
-    held.unpersist()
-    return out
-
+    path = scratch_path(spark, "round")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

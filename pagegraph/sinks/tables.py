@@ -30,17 +30,25 @@ from pagegraph.session import scratch_path
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table: key columns, partition column and sort order."""
+    """A stored table: key columns, partition column, sort order and typed columns."""
 
     key: tuple[str, ...]
     partition_by: str | None
     sort_by: tuple[str, ...]
-    columns: tuple[str, ...]
+    schema: str
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return tuple(column.split()[0] for column in self.schema.split(", "))
 
-HOURLY = TableSpec(("title", "ts"), "day", ("title", "ts"), ("title", "ts", "day", "vcount"))
-DAILY = TableSpec(("day", "title"), "day", ("title",), ("day", "title", "vcount"))
-GRAPH = TableSpec(("pgfrom", "pgto"), None, ("pgfrom", "pgto"), ("pgfrom", "pgto", "pgtoto"))
+
+HOURLY = TableSpec(
+    ("title", "ts"), "day", ("title", "ts"), "title string, ts timestamp, day date, vcount bigint"
+)
+DAILY = TableSpec(("day", "title"), "day", ("title",), "day date, title string, vcount bigint")
+GRAPH = TableSpec(
+    ("pgfrom", "pgto"), None, ("pgfrom", "pgto"), "pgfrom string, pgto string, pgtoto array<string>"
+)
 
 
 def _laid_out(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -60,8 +68,8 @@ def write_table(df: DataFrame, path: str, spec: TableSpec, fmt: str = "parquet")
 
 
 def read_table(spark: SparkSession, path: str, spec: TableSpec, fmt: str = "parquet") -> DataFrame:
-    """Read a stored table back with its columns in spec order."""
-    return spark.read.format(fmt).load(path).select(*spec.columns)
+    """Read a stored table, which may have no rows yet, with its columns in spec order."""
+    return spark.read.format(fmt).schema(spec.schema).load(path).select(*spec.columns)
 
 
 def replace_partitions(

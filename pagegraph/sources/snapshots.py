@@ -8,7 +8,7 @@ graph files are JSON Lines with every value a string.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagegraph.session import use_utc
@@ -65,9 +65,21 @@ _TUPLE = r"\((?:'(?:[^'\\]++|\\.)*+'|[^'()]++)*+\)"
 _FIELD = r"'(?:[^'\\]++|\\.)*+'|[^,']++"
 
 
+def _unescaped(text: Column) -> Column:
+    """Text of a quoted SQL value: line breaks, tabs and other escaped signs restored."""
+
+    def restored(part: Column) -> Column:
+        for letter, sign in (("n", "\n"), ("r", "\r"), ("t", "\t"), ("0", "\0")):
+            part = F.replace(part, F.lit("\\" + letter), F.lit(sign))
+        return F.replace(part, F.lit("\\"), F.lit(""))
+
+    # Escaped backslashes are taken out first, so that they escape nothing.
+    return F.array_join(F.transform(F.split(text, r"\\\\", -1), restored), "\\")
+
+
 def _sql_value(token, spark_type: str):
     quoted = token.startswith("'")
-    text = F.regexp_replace(F.substring(token, 2, F.length(token) - 2), r"\\(.)", "$1")
+    text = _unescaped(F.substring(token, 2, F.length(token) - 2))
     if spark_type == "string":
         return F.when(token == "NULL", F.lit(None).cast("string")).when(quoted, text).otherwise(token)
     return F.when(token == "NULL", F.lit(None)).otherwise(token.try_cast(spark_type)).cast(spark_type)
@@ -79,14 +91,12 @@ def parse_sql_dump(
     """Rows of ``INSERT INTO `table` VALUES (...),...;`` lines, typed by ``schema``.
 
     ``lines`` has a ``value`` column of dump text.  Other SQL lines are
-    ignored.  Lines are spread over ``partitions`` tasks before parsing,
-    because one INSERT line holds up to a thousand tuples and a compressed
-    dump is read by a single task.
+    ignored.  Lines are spread over tasks by their size before parsing (or
+    over ``partitions`` tasks), because a compressed dump is read by one task.
     """
     prefix = f"INSERT INTO `{table}` VALUES "
     inserts = lines.where(F.col("value").startswith(prefix))
-    n = partitions or lines.sparkSession.sparkContext.defaultParallelism
-    spread = inserts.repartition(n)
+    spread = inserts.repartition(partitions) if partitions else inserts.hint("rebalance")
     tuples = spread.select(F.explode(F.regexp_extract_all("value", F.lit(f"({_TUPLE})"), 1)).alias("t"))
     fields = tuples.select(
         F.regexp_extract_all(F.substring("t", 2, F.length("t") - 2), F.lit(f"({_FIELD})"), 1).alias("f")

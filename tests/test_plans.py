@@ -4,6 +4,7 @@ table jobs, no cartesian products, partial aggregation before exchanges."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import helpers
 from pagegraph.operators import graph, lookup
@@ -49,7 +50,20 @@ def test_lookup_pushes_titles_into_scan(spark, tmp_dir):
     stored = read_table(spark, f"{tmp_dir}/hourly", HOURLY)
     items = lookup.request_items(tables.title_requests(spark, root))
     plan = _plan(lookup.pageview_lookup(items, stored))
-    assert "PushedFilters: [In(title" in plan or "PushedFilters: [IsNotNull(title), In(title" in plan
+    pushed = [line for line in plan.split("\n") if "PushedFilters: [" in line and "vcount" in line]
+    assert any("LessThan(title" in line or "GreaterThanOrEqual(title" in line for line in pushed)
+
+
+@pytest.mark.parametrize("n", [1, 11, 3000])
+def test_lookup_reads_only_row_groups_near_the_requested_titles(spark, tmp_dir, n):
+    stored = spark.range(200_000).select(F.format_string("t%06d", "id").alias("title"))
+    path = f"{tmp_dir}/titles"
+    stored.coalesce(1).sortWithinPartitions("title").write.option("parquet.block.size", 65536).parquet(path)
+    asked = spark.range(n).select(F.format_string("t%06d", "id").alias("title"))
+    found = lookup.prune_to_titles(spark.read.parquet(path), asked, "title")
+    assert found.join(asked, "title").count() == n
+    # Neighbouring titles fold into ranges that hold nothing else.
+    assert found.count() == n
 
 
 def test_scan_reads_only_needed_columns(spark):
