@@ -135,7 +135,7 @@ def test_traffic_clusters_assign_nearest_centre(spark):
     root = helpers.data_dir("sf0.01")
     hourly = view_jobs.hourly(spark, root)
     rows = models.traffic_clusters(hourly, k=4).collect()
-    shares = {r["title"]: r for r in models.hour_shares(hourly).where(F.col("total") >= 24).collect()}
+    shares = {r["title"]: r for r in models.hour_shares(hourly).collect()}
     assert {r["title"] for r in rows} == set(shares)
     centres = {}
     for r in rows:
