@@ -19,7 +19,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 28
 BAND_REGISTERS = 7
-MORE_LEADERS = 8
+MORE_LEADERS = 5
 
 SKETCH_SCHEMA = (
     "row_key bigint, doc {id}, text_key bigint, bands array<bigint>, shingles binary"
@@ -109,9 +109,10 @@ def near_duplicates(docs: DataFrame, id_column: str, text_column: str) -> DataFr
 
     Candidates are texts that agree in all registers of at least one band of
     their sketches.  Within a band's bucket, members are compared with a
-    leader instead of with each other.  Buckets that still hold several groups
-    get new leaders, several at a time, until these find no further link.  So
-    a group of any size costs comparisons in proportion to its members.
+    leader instead of with each other.  The leader then leaves the bucket, as
+    all its links there are known.  Buckets that still hold several groups get
+    new leaders, several at a time, until these find no further link.  So a
+    group of any size costs comparisons in proportion to its members.
 
     Returns one row for each input row: the id, ``row_key`` (see
     ``tables.row_key``), ``group_id`` (the group's smallest id), ``group_size``
@@ -146,7 +147,8 @@ def near_duplicates(docs: DataFrame, id_column: str, text_column: str) -> DataFr
     )
     merges, leaders = [], 1
     while not open_buckets.isEmpty():
-        pairs = _leader_pairs(open_buckets, leaders, seed=len(merges))
+        led = _with_leaders(open_buckets, leaders, seed=len(merges))
+        pairs = _leader_pairs(led)
         found = stored(_verified(pairs, sets), "near-links")
         if found.isEmpty() and leaders > 1:
             break
@@ -154,9 +156,9 @@ def near_duplicates(docs: DataFrame, id_column: str, text_column: str) -> DataFr
         merges.append(merged)
         open_buckets = stored(
             _unsettled(
-                open_buckets.join(merged, F.col("group") == F.col("node"), "left").select(
-                    "bucket", "text_key", F.coalesce("component", "group").alias("group")
-                )
+                _without_leaders(led)
+                .join(merged, F.col("group") == F.col("node"), "left")
+                .select("bucket", "text_key", F.coalesce("component", "group").alias("group"))
             ),
             "buckets",
         )
@@ -176,8 +178,8 @@ def _unsettled(buckets: DataFrame) -> DataFrame:
     return buckets.join(several, "bucket", "left_semi")
 
 
-def _leader_pairs(buckets: DataFrame, leaders: int, seed: int) -> DataFrame:
-    """Pairs of a bucket's leaders with its members outside the leader's group.
+def _with_leaders(buckets: DataFrame, leaders: int, seed: int) -> DataFrame:
+    """Add each bucket's leaders to its members.
 
     Leaders have the smallest hashes, so buckets with common members tend to
     have the same ones.
@@ -187,9 +189,13 @@ def _leader_pairs(buckets: DataFrame, leaders: int, seed: int) -> DataFrame:
         for k in range(leaders)
     ]
     led = buckets.groupBy("bucket").agg(F.array_distinct(F.array(*chosen)).alias("leaders"))
+    return buckets.join(led, "bucket")
+
+
+def _leader_pairs(led: DataFrame) -> DataFrame:
+    """Pairs of a bucket's leaders with its members outside the leader's group."""
     return (
-        buckets.join(led, "bucket")
-        .withColumn("leader", F.explode("leaders"))
+        led.withColumn("leader", F.explode("leaders"))
         .where("leader.group <> group")
         .select(
             F.col("leader.text_key").alias("a"),
@@ -201,6 +207,14 @@ def _leader_pairs(buckets: DataFrame, leaders: int, seed: int) -> DataFrame:
     )
 
 
+def _without_leaders(led: DataFrame) -> DataFrame:
+    """The members that have not led their bucket.
+
+    A leader has met every member, so all its links in the bucket are known.
+    """
+    return led.where(~F.array_contains("leaders.text_key", F.col("text_key")))
+
+
 def _all_groups(merges: list[DataFrame]) -> DataFrame | None:
     """The groups of texts after all passes, from what each pass merged."""
     if len(merges) < 2:
