@@ -19,7 +19,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 28
 BAND_REGISTERS = 7
-MORE_LEADERS = 5
+MORE_LEADERS = 8
 
 SKETCH_SCHEMA = (
     "row_key bigint, doc {id}, text_key bigint, bands array<bigint>, shingles binary"
