@@ -136,11 +136,12 @@ def near_duplicates(docs: DataFrame, id_column: str, text_column: str) -> DataFr
         "buckets",
     )
     members = open_buckets.select(F.col("text_key").alias("member")).distinct()
-    # Dealt by text once and kept, so that no pass moves the sets again.
+    # Dealt by text once and kept, so that no pass moves the sets again.  Where
+    # few texts have candidates, Spark drops the others before that shuffle.
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sets = (
         sketched.select("text_key", "shingles")
-        .join(members.hint("shuffle_hash"), F.col("text_key") == F.col("member"), "left_semi")
+        .join(members, F.col("text_key") == F.col("member"), "left_semi")
         .repartition(partitions, "text_key")
         .dropDuplicates(["text_key"])
         .persist(StorageLevel.MEMORY_AND_DISK)
