@@ -19,7 +19,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 28
 BAND_REGISTERS = 7
-MORE_LEADERS = 8
+MOST_LEADERS = 8
 
 SKETCH_SCHEMA = (
     "row_key bigint, doc {id}, text_key bigint, bands array<bigint>, shingles binary"
@@ -111,8 +111,9 @@ def near_duplicates(docs: DataFrame, id_column: str, text_column: str) -> DataFr
     their sketches.  Within a band's bucket, members are compared with a
     leader instead of with each other.  The leader then leaves the bucket, as
     all its links there are known.  Buckets that still hold several groups get
-    new leaders, several at a time, until these find no further link.  So a
-    group of any size costs comparisons in proportion to its members.
+    new leaders, twice as many in each pass up to eight, until eight find no
+    further link.  Few leaders join most of a large group first, so the later
+    ones have few members of other groups left to meet.
 
     Returns one row for each input row: the id, ``row_key`` (see
     ``tables.row_key``), ``group_id`` (the group's smallest id), ``group_size``
@@ -151,7 +152,7 @@ def near_duplicates(docs: DataFrame, id_column: str, text_column: str) -> DataFr
         led = _with_leaders(open_buckets, leaders, seed=len(merges))
         pairs = _leader_pairs(led)
         found = stored(_verified(pairs, sets), "near-links")
-        if found.isEmpty() and leaders > 1:
+        if found.isEmpty() and leaders == MOST_LEADERS:
             break
         merged = components(found.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
         merges.append(merged)
@@ -163,7 +164,7 @@ def near_duplicates(docs: DataFrame, id_column: str, text_column: str) -> DataFr
             ),
             "buckets",
         )
-        leaders = MORE_LEADERS
+        leaders = min(2 * leaders, MOST_LEADERS)
     sets.unpersist()
     return _with_groups(sketched, _all_groups(merges), id_column)
 
@@ -194,10 +195,15 @@ def _with_leaders(buckets: DataFrame, leaders: int, seed: int) -> DataFrame:
 
 
 def _leader_pairs(led: DataFrame) -> DataFrame:
-    """Pairs of a bucket's leaders with its members outside the leader's group."""
+    """Pairs of a bucket's leaders with its members outside the leader's group.
+
+    Two leaders of a bucket meet once, not once for each of them.
+    """
+    leads = F.array_contains("leaders.text_key", F.col("text_key"))
     return (
         led.withColumn("leader", F.explode("leaders"))
         .where("leader.group <> group")
+        .where(~leads | (F.col("leader.text_key") < F.col("text_key")))
         .select(
             F.col("leader.text_key").alias("a"),
             F.col("text_key").alias("b"),
