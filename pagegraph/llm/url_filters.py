@@ -46,6 +46,38 @@ def url_node(url: Column) -> Column:
     return F.xxhash64(url_host(url), F.regexp_replace(url_path(url), "/+$", ""), query)
 
 
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` parts followed."""
+    parts = F.split(path, "/")
+    kept = F.aggregate(
+        parts,
+        F.array().cast("array<string>"),
+        lambda done, part: F.when(part == ".", done)
+        .when(part == "..", F.slice(done, 1, F.greatest(F.lit(1), F.size(done) - 1)))
+        .otherwise(F.array_append(done, part)),
+    )
+    # A dot part at the end names a folder.
+    folder = F.when(F.element_at(parts, -1).isin(".", ".."), "/").otherwise("")
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.concat(F.array_join(kept, "/"), folder)).otherwise(path)
+
+
+def absolute_url(target: Column, host: Column, path: Column) -> Column:
+    """The address that a link on the page at ``host`` and ``path`` leads to.
+
+    Null for targets that are no web addresses, such as ``mailto:``.
+    """
+    own = F.regexp_extract(target, r"(?s)^[^?#]*", 0)
+    rest = F.substring(target, F.length(own) + 1, F.length(target))
+    folder = F.concat(F.lit("/"), F.regexp_extract(path, r"(?s)^/(.*/)?", 1))
+    full = F.when(own == "", path).when(own.startswith("/"), own).otherwise(F.concat(folder, own))
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
+        .otherwise(F.concat(F.lit("http://"), host, _without_dots(full), rest))
+    )
+
+
 def with_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """``pages`` (with host, path) and the longest rule that fits each.
 
@@ -92,7 +124,8 @@ def judge_pages(
     ``rules`` has rule_host, rule_path and action (allow or block).  A page
     with a rule follows it.  Any other page takes the decision of its aliases,
     which are all addresses connected by canonical links and redirects of
-    pages: it is blocked if a rule blocks one of them and none allows one.
+    pages, with or without a row of their own: it is blocked if a rule blocks
+    one of them and none allows one.
 
     Returns one row for each input row: the id, ``host``, ``path``, ``rule``
     and ``verdict``.  A url that is null or has no ``://`` has an empty host
@@ -100,12 +133,15 @@ def judge_pages(
     """
     url, html = F.col("url"), F.col("html")
     targets = F.array(F.regexp_extract(html, CANONICAL, 1), F.regexp_extract(html, REFRESH, 1))
-    # A target without a host lies on the page's own host.
     absolute = F.transform(
         F.filter(F.coalesce(targets, F.array().cast("array<string>")), lambda t: t != ""),
-        lambda t: F.when(t.contains("://"), t)
-        .when(t.startswith("//"), F.concat(F.lit("http:"), t))
-        .otherwise(F.concat(F.lit("http://"), F.col("host"), F.lit("/"), F.ltrim(t, F.lit("/")))),
+        lambda t: absolute_url(t, F.col("host"), F.col("path")),
+    )
+    addresses = F.transform(
+        absolute,
+        lambda t: F.struct(
+            url_host(t).alias("host"), url_path(t).alias("path"), url_node(t).alias("node")
+        ),
     )
     parsed = stored(
         pages.select(
@@ -117,21 +153,29 @@ def judge_pages(
         .select(
             "page", "host", "path",
             F.when(F.col("host") != "", url_node(url)).alias("node"),
-            F.transform(absolute, url_node).alias("targets"),
+            F.filter(addresses, lambda t: t["host"] != "").alias("targets"),
         ),
         "pages",
     )
-    ruled = with_rules(parsed, rules)
-    links = parsed.where("node is not null").select(
-        F.col("node").alias("a"), F.explode("targets").alias("b")
+    linked = parsed.where("node is not null").select(
+        F.col("node").alias("a"), F.explode("targets").alias("target")
     )
-    groups = components(links).withColumnRenamed("component", "aliases")
-    grouped = stored(
-        ruled.join(groups, "node", "left").withColumn("aliases", F.coalesce("aliases", "node")),
-        "judged-pages",
+    groups = components(linked.select("a", F.col("target.node").alias("b"))).withColumnRenamed(
+        "component", "aliases"
     )
+
+    def with_aliases(addresses: DataFrame) -> DataFrame:
+        return addresses.join(groups, "node", "left").withColumn(
+            "aliases", F.coalesce("aliases", "node")
+        )
+
+    grouped = stored(with_aliases(with_rules(parsed.drop("targets"), rules)), "judged-pages")
+    # Targets count whether or not they are pages of the table.
+    judged_targets = with_aliases(with_rules(linked.select("target.*").distinct(), rules))
     decided = (
-        grouped.where("action is not null and aliases is not null")
+        grouped.select("aliases", "action")
+        .union(judged_targets.select("aliases", "action"))
+        .where("action is not null and aliases is not null")
         .groupBy("aliases")
         .agg((~F.bool_or(F.col("action") == "allow")).alias("blocked"))
     )

@@ -203,6 +203,28 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     assert blocked == {1, 2, 3, 6}
 
 
+def test_rules_reach_pages_through_targets_without_rows(spark):
+    link = '<link rel="canonical" href="{}">'
+    pages = [
+        (1, "http://one.test/a", link.format("http://x.net/es/a")),
+        (2, "http://x.net/es/b", link.format("http://one.test/b")),
+        (3, "http://one.test/b", link.format("http://good.test/")),
+        (4, "http://two.test/a/x", link.format("b.html")),
+        (5, "http://two.test/a/b.html", link.format("http://x.net/es/c")),
+        (6, "http://two.test/b.html", None),
+        (7, "http://two.test/c/d/e?q=1", link.format("../../a/./b.html#top")),
+        (8, "http://two.test/mail", link.format("mailto:someone")),
+        (9, "http://two.test", link.format("a/b.html")),
+    ]
+    rules = spark.createDataFrame(
+        [("net", "/es/", "block"), ("good.test", "/", "allow")],
+        "rule_host string, rule_path string, action string",
+    )
+    docs = spark.createDataFrame(pages, "page_id int, url string, html string")
+    rows = url_filters.judge_pages(docs, rules, "page_id", "url", "html").collect()
+    assert {r["page_id"] for r in rows if r["verdict"] == "block"} == {1, 2, 4, 5, 7, 9}
+
+
 def test_secrets_learn_from_labelled_findings(spark):
     pick = random.Random(3)  # the values below are made up, no real credentials
 
