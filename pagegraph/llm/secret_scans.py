@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagegraph.llm.tables import stored
@@ -34,29 +34,48 @@ TREES, DEPTH, SEED = 30, 6, 11
 
 
 def findings(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Every distinct candidate of each text with the signs around its first place.
+    """Every place of every candidate in each text with the signs around it.
 
     Columns: doc, candidate, place (characters from 0), before, after.
     """
-    texts = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
-    found = F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))
-    around = F.transform(
-        found,
-        lambda c: F.struct(c.alias("candidate"), (F.instr(F.col("text"), c) - 1).alias("place")),
-    )
-    start = F.greatest(F.lit(1), F.col("f.place") + 1 - CONTEXT_CHARS)
-    return (
-        texts.where(F.col("text").rlike(CANDIDATE))
-        .withColumn("f", F.explode(around))
+    # The text is gaps[0], found[0], gaps[1], found[1] and so on.
+    texts = (
+        docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
+        .where(F.col("text").rlike(CANDIDATE))
         .select(
             "doc",
-            "f.candidate",
-            "f.place",
-            F.substring("text", start, F.col("f.place") + 1 - start).alias("before"),
-            F.substring(
-                "text", F.col("f.place") + 1 + F.length("f.candidate"), F.lit(CONTEXT_CHARS)
-            ).alias("after"),
+            F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("found"),
+            F.split("text", CANDIDATE).alias("gaps"),
+        )
+    )
+    found, gaps = F.col("found"), F.col("gaps")
+    places = F.aggregate(
+        F.transform(
+            found,
+            lambda c, i: F.struct(F.length(F.get(gaps, i)).alias("gap"), F.length(c).alias("own")),
+        ),
+        F.struct(F.array().cast("array<int>").alias("places"), F.lit(0).alias("end")),
+        lambda done, c: F.struct(
+            F.array_append(done["places"], done["end"] + c["gap"]).alias("places"),
+            (done["end"] + c["gap"] + c["own"]).alias("end"),
+        ),
+        lambda done: done["places"],
+    )
+
+    def around(candidate: Column, i: Column) -> Column:
+        # Three candidates are longer than the context.
+        before = [part for k in (3, 2, 1) for part in (F.get(found, i - k), F.get(gaps, i - k + 1))]
+        after = [part for k in (1, 2, 3) for part in (F.get(gaps, i + k), F.get(found, i + k))]
+        return F.struct(
+            candidate.alias("candidate"),
+            F.right(F.concat_ws("", *before), F.lit(CONTEXT_CHARS)).alias("before"),
+            F.left(F.concat_ws("", *after), F.lit(CONTEXT_CHARS)).alias("after"),
         )
+
+    return (
+        texts.select("doc", F.transform(found, around).alias("c"), places.alias("place"))
+        .select("doc", F.explode(F.arrays_zip("c", "place")).alias("f"))
+        .select("doc", "f.c.candidate", "f.place", "f.c.before", "f.c.after")
     )
 
 
@@ -120,10 +139,10 @@ def secrets(docs: DataFrame, labelled: DataFrame, id_column: str, text_column: s
     are found again; without examples of both kinds, every score is the share
     of secrets among the labels, or 0.5 without any.
 
-    Returns one row for each distinct candidate of a text: the id, ``place``
+    Returns one row for each place of a candidate: the id, ``place``
     (characters before it), ``length``, ``secret_sha256``, ``score`` and
-    ``is_secret`` (a score of at least one half).  The secrets themselves are
-    not returned.  Null and empty texts have none.
+    ``is_secret`` (a score of at least one half at any place of the candidate
+    in its text).  The secrets themselves are not returned.  Null and empty texts have none.
     """
     featured = stored(with_features(findings(docs, id_column, text_column)), "secret-features")
     known = (
@@ -144,11 +163,12 @@ def secrets(docs: DataFrame, labelled: DataFrame, id_column: str, text_column: s
         )
     else:
         scored = featured.withColumn("score", F.lit(0.5 if not counts else float(max(counts))))
-    return scored.select(
+    everywhere = Window.partitionBy("doc", "candidate")
+    return scored.withColumn("highest", F.max("score").over(everywhere)).select(
         F.col("doc").alias(id_column),
         "place",
         F.col("length").cast("int").alias("length"),
         F.sha2("candidate", 256).alias("secret_sha256"),
         "score",
-        (F.col("score") >= 0.5).alias("is_secret"),
+        (F.col("highest") >= 0.5).alias("is_secret"),
     )

@@ -245,6 +245,18 @@ def test_secrets_learn_from_labelled_findings(spark):
     assert {r["score"] for r in unlabelled.collect()} == {0.5}
 
 
+def test_secrets_are_found_at_every_place(spark):
+    key = "k3yA9xQ27bLmW04t"  # made up, no real credential
+    text = f"Ä see .{key}== and token: '{key}'\n" + "é " * 40 + f"{key}."
+    docs = spark.createDataFrame([(1, text), (2, "plain"), (3, None)], "doc_id int, text string")
+    found = secret_scans.findings(docs, "doc_id", "text").orderBy("place").collect()
+    assert [r["candidate"] for r in found] == [f"{key}==", key, key]
+    for r in found:
+        at, end = r["place"], r["place"] + len(r["candidate"])
+        assert text[at:end] == r["candidate"]
+        assert (r["before"], r["after"]) == (text[max(0, at - 40) : at], text[end : end + 40])
+
+
 def _labelled_texts():
     """Texts with made-up insults or broken words, and their labels."""
     texts, labels = [], []
