@@ -10,13 +10,22 @@ from pyspark.sql import functions as F
 
 from pagegraph.llm.tables import stored
 
-# Runs of at least 16 signs that keys are made of, with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
 CONTEXT_CHARS = 40
 
 # Names that credentials are given in code and settings.
 CREDENTIAL_NAMES = "token|secret|passw|pwd|key|auth|credential|bearer"
 
+# Runs of at least 16 signs that keys are made of, with a digit or a capital
+# after a small letter in them, or an assignment or a credential's name before.
+SIGN = "[A-Za-z0-9+/_-]"
+CANDIDATE = (
+    rf"(?<!{SIGN})(?={SIGN}{{16}})"
+    r"(?:(?=[A-Za-z+/_-]*+[0-9])|(?=[A-Z+/_-]*+[a-z][a-z+/_-]*+[A-Z])"
+    r"""|(?<=[=:]\s{0,4}["']?)"""
+    rf"|(?<=(?i:{CREDENTIAL_NAMES})(?s:.{{0,{CONTEXT_CHARS}}})))"
+    rf"{SIGN}{{16,}}+={{0,2}}"
+)
+
 FEATURES = [
     "length",
     "digits",

@@ -257,6 +257,15 @@ def test_secrets_are_found_at_every_place(spark):
         assert (r["before"], r["after"]) == (text[max(0, at - 40) : at], text[end : end + 40])
 
 
+def test_keys_without_digits_are_candidates(spark):
+    # The keys are made up, no real credentials.
+    mixed, small, capitals = "qWmZkRtYpLsXvBnH", "qzjxkvwpmfhgtbrd", "QZJXKVWPMFHGTBRD"
+    text = f"see {mixed}, x = '{capitals}', internationalization, password is {small}."
+    docs = spark.createDataFrame([(1, text)], "doc_id int, text string")
+    found = secret_scans.findings(docs, "doc_id", "text").orderBy("place").collect()
+    assert [r["candidate"] for r in found] == [mixed, capitals, small]
+
+
 def _labelled_texts():
     """Texts with made-up insults or broken words, and their labels."""
     texts, labels = [], []
