@@ -47,7 +47,7 @@ def sketch(found: Column) -> Column:
     return F.slice(F.array_sort(hashes), 1, SKETCH_ANCHORS)
 
 
-def fingerprint(sketched: Column) -> Column:
+def sketch_text(sketched: Column) -> Column:
     """A sketch as text: eight hex digits for each hash."""
     return F.array_join(
         F.transform(sketched, lambda h: F.lower(F.lpad(F.hex(h.bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))),
@@ -55,12 +55,30 @@ def fingerprint(sketched: Column) -> Column:
     )
 
 
+def fingerprint(found: Column) -> Column:
+    """Sixteen hex digits that depend on every anchor of a text and its place."""
+    return F.lower(F.lpad(F.hex(F.xxhash64(found)), 16, "0"))
+
+
+def steps(found: Column) -> Column:
+    """A number for each anchor, the next one and the distance between them.
+
+    Texts share such a number where both anchors stand at the same offset to
+    each other, wherever the passage lies in either text.  ``found`` should be
+    a column of its own, as it is read once for each anchor.
+    """
+
+    def step(anchor: Column, at: Column) -> Column:
+        following = F.get(found, at + 1)
+        return F.xxhash64(anchor["hash"], following["hash"], following["place"] - anchor["place"])
+
+    return F.array_distinct(F.transform(found, step))
+
+
 def likeness(one: Column, two: Column) -> Column:
-    """The estimated share of anchors that two texts have in common, from 0 to 1.
+    """The share of steps between anchors that two texts have in common, from 0 to 1.
 
-    Among the smallest hashes of both texts together, those that are in both
-    count.  Two texts without words are alike.
+    Two texts without words are alike.
     """
-    together = F.slice(F.array_sort(F.array_union(one, two)), 1, SKETCH_ANCHORS)
-    shared = F.size(F.array_intersect(together, F.array_intersect(one, two)))
-    return F.when(F.size(together) == 0, 1.0).otherwise(shared / F.size(together))
+    together = F.size(F.array_union(one, two))
+    return F.when(together == 0, 1.0).otherwise(F.size(F.array_intersect(one, two)) / together)

@@ -162,21 +162,35 @@ def test_license_markup_and_places(spark):
         licenses.Automaton("[[all]] <<3>>")
 
 
+def _compared(spark, rows):
+    """Fingerprints and likeness of pairs of texts."""
+    pairs = spark.createDataFrame(rows, "one string, two string")
+    for c in ("one", "two"):
+        pairs = pairs.withColumn(c, fingerprints.word_numbers(F.col(c)))
+        pairs = pairs.withColumn(c, fingerprints.anchors(F.col(c)))
+    one, two = F.col("one"), F.col("two")
+    return pairs.select(
+        (fingerprints.fingerprint(one) == fingerprints.fingerprint(two)).alias("same"),
+        fingerprints.likeness(fingerprints.steps(one), fingerprints.steps(two)).alias("likeness"),
+    ).collect()
+
+
 def test_fingerprints_survive_edits(spark):
     text = sentence(4, 400)
     rows = [(text, text), (text, text[:1500] + sentence(77, 150)), (text, sentence(5, 400)), (None, "")]
-    pairs = spark.createDataFrame(rows, "one string, two string")
+    same, edited, other, empty = [r["likeness"] for r in _compared(spark, rows)]
+    assert same == empty == 1.0 and 0.2 < edited < 0.9 and other < 0.2
 
-    def sketched(name):
-        return fingerprints.sketch(fingerprints.anchors(F.col(name)))
 
-    got = (
-        pairs.select(*[fingerprints.word_numbers(F.col(c)).alias(c) for c in ("one", "two")])
-        .select(sketched("one").alias("one"), sketched("two").alias("two"))
-        .select(fingerprints.likeness(F.col("one"), F.col("two")).alias("likeness"))
-    )
-    same, edited, other, empty = [r["likeness"] for r in got.collect()]
-    assert same == empty == 1.0 and 0.2 < edited < 0.9 and other < 0.2
+def test_fingerprints_use_every_anchor_of_long_texts(spark):
+    long, other = ([f"{c}{i}" for i in range(20_000)] for c in "ab")
+    edits = [(long, [*long[:at], *other[:8], *long[at + 8 :]]) for at in range(500, 20_000, 2500)]
+    passage = (long, [*other[:9000], *long[3000:3100], *other[9000:]])
+    moved = (long, [*long[10_000:], *long[:10_000]])
+    rows = [(" ".join(a), " ".join(b)) for a, b in [*edits, passage, moved]]
+    *edited, shared, turned = _compared(spark, rows)
+    assert all(not r["same"] and 0.99 < r["likeness"] < 1 for r in edited)
+    assert 0 < shared["likeness"] < 0.01 and turned["likeness"] > 0.99
 
 
 def test_blocks_reach_aliases_unless_one_is_allowed(spark):
