@@ -9,7 +9,8 @@ other wording stands exactly, whatever the case and punctuation.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from importlib.resources import files
 from typing import NamedTuple
 
 import numpy as np
@@ -27,10 +28,11 @@ NAMES = {
     "gpl": "general public license",
 }
 
-# Wording of common license notices and grants.
+# Wording of short notices, and of the grants that licenses open with.  A grant
+# alone says nothing about the conditions behind it.
 NOTICES = {
     "apache-2.0": "licensed under the apache license version 2 0",
-    "bsd": "redistribution and use in source and binary forms with or without modification"
+    "bsd-grant": "redistribution and use in source and binary forms with or without modification"
     " are permitted provided that the following conditions are met",
     "cc-by-4.0": "licensed under [[a]] [[the]] [[creative commons]] cc by 4 0",
     "cc-by-nc-4.0": "licensed under [[a]] [[the]] [[creative commons]] cc by nc 4 0",
@@ -41,18 +43,90 @@ NOTICES = {
     "gpl-3.0": "[[free software you can redistribute it and or modify it]] under the [[terms of the]]"
     " gnu general public license [[as published by the free software foundation]] [[either]]"
     " version 3",
-    "isc": "permission to use copy modify and or distribute this software for any purpose with"
+    "isc-grant": "permission to use copy modify and or distribute this software for any purpose with"
     " or without fee is hereby granted provided that the above copyright notice and this"
     " permission notice appear in all copies",
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this"
+    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this"
     " software and associated documentation files the software to deal in the software without"
     " restriction including without limitation the rights to use copy modify merge publish"
     " distribute sublicense and or sell copies of the software",
     "reserved": "[[copyright [[c]] <<12>>]] all rights reserved",
 }
 
+_BSD_SOURCE = """
+    redistribution and use in source and binary forms with or without modification are permitted
+    provided that the following conditions are met
+    [[1]] redistributions of source code must retain the above copyright notice this list of
+    conditions and the following disclaimer
+    [[2]] redistributions in binary form must reproduce the above copyright notice this list of
+    conditions and the following disclaimer in the documentation and or other materials provided
+    with the distribution
+"""
+_BSD_ADVERTISING = """
+    [[3]] all advertising materials mentioning features or use of this software must display the
+    following acknowledgement this product includes software developed by <<20>>
+"""
+_BSD_NAMES = """
+    [[3]] [[4]] neither the name of <<12>> nor the names of [[its]] <<8>> contributors may be used
+    to endorse or promote products derived from this software without specific prior written
+    permission
+"""
+_BSD_DISCLAIMER = """
+    this software is provided by <<12>> as is and any express or implied warranties including but
+    not limited to the implied warranties of merchantability and fitness for a particular purpose
+    are disclaimed in no event shall <<12>> be liable for any direct indirect incidental special
+    exemplary or consequential damages including but not limited to procurement of substitute goods
+    or services loss of use data or profits or business interruption however caused and on any
+    theory of liability whether in contract strict liability or tort including negligence or
+    otherwise arising in any way out of the use of this software even if advised of the possibility
+    of such damage
+"""
+
+
+def _terms(name: str) -> str:
+    """The terms of a long license, word by word."""
+    text = files("pagegraph.llm").joinpath("license_texts", f"{name}.txt").read_text("utf-8")
+    return " ".join(re.findall("[a-z0-9]+", text.lower()))
+
+
+# Whole licenses with their conditions and disclaimers.
+TEXTS = {
+    "apache-2.0-text": _terms("apache-2.0"),
+    "bsd-2-clause-text": _BSD_SOURCE + _BSD_DISCLAIMER,
+    "bsd-3-clause-text": _BSD_SOURCE + _BSD_NAMES + _BSD_DISCLAIMER,
+    "bsd-4-clause-text": _BSD_SOURCE + _BSD_ADVERTISING + _BSD_NAMES + _BSD_DISCLAIMER,
+    "gpl-2.0-text": _terms("gpl-2.0"),
+    "gpl-3.0-text": _terms("gpl-3.0"),
+    "isc-text": """
+        permission to use copy modify and [[or]] distribute this software for any purpose with or
+        without fee is hereby granted provided that the above copyright notice and this permission
+        notice appear in all copies
+        the software is provided as is and <<12>> [[disclaims]] [[disclaim]] all warranties with
+        regard to this software including all implied warranties of merchantability and fitness in
+        no event shall <<12>> be liable for any special direct indirect or consequential damages or
+        any damages whatsoever resulting from loss of use data or profits whether in an action of
+        contract negligence or other tortious action arising out of or in connection with the use
+        or performance of this software
+    """,
+    "mit-text": """
+        permission is hereby granted free of charge to any person obtaining a copy of this software
+        and associated documentation files the software to deal in the software without restriction
+        including without limitation the rights to use copy modify merge publish distribute
+        sublicense and or sell copies of the software and to permit persons to whom the software is
+        furnished to do so subject to the following conditions
+        the above copyright notice and this permission notice [[including the next paragraph]] shall
+        be included in all copies or substantial portions of the software
+        the software is provided as is without warranty of any kind express or implied including but
+        not limited to the warranties of merchantability fitness for a particular purpose and
+        noninfringement in no event shall <<12>> be liable for any claim damages or other liability
+        whether in an action of contract tort or otherwise arising from out of or in connection with
+        the software or the use or other dealings in the software
+    """,
+}
+
 MARKUP = re.compile(r"\[\[|\]\]|<<\d+>>|[^\s\[\]<>]+")
 ANY = "<any>"
+WORDS_AHEAD = 32
 
 
 class Match(NamedTuple):
@@ -95,7 +169,7 @@ class Automaton:
     def first_words(self) -> set[str]:
         return {self.reads[state] for state in self.reach[0]}
 
-    def end(self, words: list[str]) -> int | None:
+    def end(self, words: Iterable[str]) -> int | None:
         """How many words the longest match at the start of ``words`` takes."""
         states, longest = self.reach[0], None
         for at, word in enumerate(words):
@@ -130,6 +204,12 @@ class Templates:
         self.hashes, self.words = hashes[order], spelled[order]
         self.starting = np.array([word in self.begin for word in self.words])
 
+    def _ahead(self, known: np.ndarray, place: np.ndarray, at: int, stop: int) -> Iterator[str]:
+        """The words from ``at`` on, a few at a time, as most matches end early."""
+        for start in range(at, stop, WORDS_AHEAD):
+            part = slice(start, min(start + WORDS_AHEAD, stop))
+            yield from np.where(known[part], self.words[place[part]], "").tolist()
+
     def matches(self, texts: pa.Array) -> tuple[np.ndarray, list[Match]]:
         """The number of words of each text, and every place of every template."""
         words = word_hashes(texts)
@@ -141,9 +221,8 @@ class Templates:
         for at in np.flatnonzero(known & self.starting[place]):
             row = int(words.rows[at])
             stop = min(at + self.longest, begin[row + 1])
-            ahead = np.where(known[at:stop], self.words[place[at:stop]], "").tolist()
-            for label, is_name, automaton in self.begin[ahead[0]]:
-                length = automaton.end(ahead)
+            for label, is_name, automaton in self.begin[self.words[place[at]]]:
+                length = automaton.end(self._ahead(known, place, at, stop))
                 if length is not None:
                     start = int(at - begin[row])
                     found.append(Match(row, label, is_name, start, start + length))
@@ -170,7 +249,7 @@ def license_notices(
     id_column: str,
     text_column: str,
     names: dict[str, str] = NAMES,
-    notices: dict[str, str] = NOTICES,
+    notices: dict[str, str] = NOTICES | TEXTS,
 ) -> DataFrame:
     """Find license names and notices in whole texts; null counts as empty.
 

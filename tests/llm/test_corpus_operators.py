@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import os
 import random
+import re
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -162,6 +164,21 @@ def test_license_markup_and_places(spark):
         licenses.Automaton("[[all]] <<3>>")
 
 
+def test_whole_licenses_need_their_conditions(spark):
+    mit = re.sub("<<12>>", "The Authors", licenses.TEXTS["mit-text"].replace("[[including the next paragraph]]", ""))
+    evil = mit.replace("the software is provided", "It shall be used for Good, not Evil. The software is provided")
+    bsd = {n: licenses.TEXTS[f"bsd-{n}-clause-text"] for n in (2, 3, 4)}
+    bsd = {n: re.sub(r"\[\[|\]\]", "", re.sub(r"<<\d+>>", "Some Holder", t)) for n, t in bsd.items()}
+    gpl = files("pagegraph.llm").joinpath("license_texts", "gpl-3.0.txt").read_text("utf-8")
+    texts = [mit.upper(), evil, bsd[2], bsd[3], bsd[4], gpl, gpl.replace("irrevocable", "revocable")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    rows = licenses.license_notices(docs, "doc_id", "text").orderBy("doc_id").collect()
+    labels = [set(r["labels"].split(",")) for r in rows]
+    assert labels[0] == {"mit-grant", "mit-text"} and labels[1] == {"mit-grant"}
+    assert labels[2:5] == [{"bsd-grant", f"bsd-{n}-clause-text"} for n in (2, 3, 4)]
+    assert "gpl-3.0-text" in labels[5] and "gpl-3.0-text" not in labels[6]
+
+
 def _compared(spark, rows):
     """Fingerprints and likeness of pairs of texts."""
     pairs = spark.createDataFrame(rows, "one string, two string")
