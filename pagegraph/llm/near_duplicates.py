@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagegraph.llm.components import components
@@ -20,6 +20,8 @@ SIMILARITY = 0.8
 BANDS = 28
 BAND_REGISTERS = 7
 MOST_LEADERS = 8
+SPLIT_ROWS = 256
+ROUNDING = 1e-6
 
 SKETCH_SCHEMA = (
     "row_key bigint, doc {id}, text_key bigint, bands array<bigint>, shingles binary"
@@ -113,7 +115,9 @@ def near_duplicates(docs: DataFrame, id_column: str, text_column: str) -> DataFr
     all its links there are known.  Buckets that still hold several groups get
     new leaders, twice as many in each pass up to eight, until eight find no
     further link.  Few leaders join most of a large group first, so the later
-    ones have few members of other groups left to meet.
+    ones have few members of other groups left to meet.  The members that are
+    left then meet all others that can still be similar enough, see
+    ``_rest_pairs``, so no candidate pair stays open.
 
     Returns one row for each input row: the id, ``row_key`` (see
     ``tables.row_key``), ``group_id`` (the group's smallest id), ``group_size``
@@ -153,6 +157,11 @@ def near_duplicates(docs: DataFrame, id_column: str, text_column: str) -> DataFr
         pairs = _leader_pairs(led)
         found = stored(_verified(pairs, sets), "near-links")
         if found.isEmpty() and leaders == MOST_LEADERS:
+            rest = _unsettled(_without_leaders(led).select("bucket", "text_key", "group"))
+            found = stored(_verified(_rest_pairs(rest, sets), sets), "near-links")
+            merges.append(
+                components(found.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
+            )
             break
         merged = components(found.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
         merges.append(merged)
@@ -214,6 +223,71 @@ def _leader_pairs(led: DataFrame) -> DataFrame:
     )
 
 
+def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of each set, with the size of the set."""
+    for batch in batches:
+        for at in range(0, len(batch), SPLIT_ROWS):
+            part = batch.slice(at, SPLIT_ROWS)
+            sets = [np.frombuffer(s.as_buffer(), np.uint32) for s in part.column("shingles")]
+            sizes = np.array([len(s) for s in sets])
+            rows = pa.array(np.repeat(np.arange(len(sets)), sizes))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part.column("text_key").take(rows),
+                    part.column("group").take(rows),
+                    pa.array(np.repeat(sizes, sizes)),
+                    pa.array(np.concatenate(sets).astype(np.int64)),
+                ],
+                ["text_key", "group", "size", "bucket"],
+            )
+
+
+def _rest_pairs(buckets: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs of texts in different groups that can reach the similarity.
+
+    Each text's shingles are put in one common order, the rarest first.  Two
+    sets that are similar enough then share a shingle among the first fifth of
+    both, and behind the first one that they share, enough are left in both to
+    reach the similarity.  All other pairs are proven to stay below it.
+    """
+    texts = buckets.select("text_key", "group").distinct()
+    single = stored(
+        sets.join(texts, "text_key").select("text_key", "group", "shingles")
+        .mapInArrow(_single_shingles, "text_key bigint, group bigint, size bigint, bucket bigint"),
+        "shingles",
+    )
+    counts = single.groupBy("bucket").agg(F.count("*").alias("texts"))
+    rarest = Window.partitionBy("text_key").orderBy("texts", "bucket")
+    first = stored(
+        _unsettled(
+            single.join(counts, "bucket")
+            .withColumn("left", F.col("size") + 1 - F.row_number().over(rarest))
+            .where(F.col("left") >= SIMILARITY * F.col("size") - ROUNDING)
+            .drop("texts")
+        ),
+        "first-shingles",
+    )
+    one, two = first.alias("one"), first.alias("two")
+    # Sets of x and y shingles with similarity s share s / (1 + s) * (x + y).
+    shared = SIMILARITY / (1 + SIMILARITY) * (F.col("one.size") + F.col("two.size"))
+    return (
+        one.join(
+            two,
+            (F.col("one.bucket") == F.col("two.bucket"))
+            & (F.col("one.text_key") < F.col("two.text_key"))
+            & (F.col("one.group") != F.col("two.group"))
+            & (F.least("one.left", "two.left") >= shared - ROUNDING),
+        )
+        .select(
+            F.col("one.text_key").alias("a"),
+            F.col("two.text_key").alias("b"),
+            F.col("one.group").alias("group_a"),
+            F.col("two.group").alias("group_b"),
+        )
+        .distinct()
+    )
+
+
 def _without_leaders(led: DataFrame) -> DataFrame:
     """The members that have not led their bucket.
 

@@ -86,6 +86,19 @@ def test_near_duplicates_link_chains_and_leave_others(spark):
     assert sum(r["kept"] for r in rows if r["group_id"] == 4) == 1
 
 
+def test_near_copies_are_found_among_many_texts_of_one_template(spark):
+    template = " ".join(f"w{i}" for i in range(400))
+
+    def filled(seed, n):
+        """The template with n words of its own behind it."""
+        return " ".join([template, *[f"own{seed}n{k}" for k in range(n)]])
+
+    # Only the last two, with fewer words of their own, reach the similarity.
+    rows = [(i, filled(i, 60 if i < 1000 else 45), "a") for i in range(1002)]
+    found = near_duplicates.near_duplicates(table(spark, rows), "doc_id", "text").collect()
+    assert {r["doc_id"]: r["group_id"] for r in found} == {i: min(i, 1000) for i in range(1002)}
+
+
 def test_components_match_a_walk_over_the_links(spark):
     pick = random.Random(5)
     links = [(pick.randrange(80), pick.randrange(80)) for _ in range(60)]
