@@ -1,4 +1,4 @@
-"""Near-duplicate texts by weighted MinHash sketches, banding and verification."""
+"""Near-duplicate texts by MinHash sketches, banding and verification."""
 
 from __future__ import annotations
 
@@ -29,22 +29,21 @@ SKETCH_SCHEMA = (
 
 
 def _distinct_shingles(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each row's distinct shingles as 48-bit hashes, their rows and their counts."""
+    """Each row's distinct shingles as 48-bit hashes, and their rows."""
     keys = np.sort((rows.astype(np.uint64) << np.uint64(48)) | (hashes >> np.uint64(16)))
     new = np.ones(len(keys), bool)
     new[1:] = keys[1:] != keys[:-1]
-    first = np.flatnonzero(new)
-    counts = np.diff(np.append(first, len(keys)))
-    keys = keys[first]
-    return keys & np.uint64(2**48 - 1), (keys >> np.uint64(48)).astype(np.int64), counts
+    keys = keys[new]
+    return keys & np.uint64(2**48 - 1), (keys >> np.uint64(48)).astype(np.int64)
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         n = len(batch)
         words = word_hashes(batch.column("text"))
-        hashes, rows, counts = _distinct_shingles(*shingles(words, SHINGLE_WORDS, n))
-        registers = sketch(hashes, rows, 1 + np.log(counts), n, BANDS * BAND_REGISTERS)
+        hashes, rows = _distinct_shingles(*shingles(words, SHINGLE_WORDS, n))
+        # Equal weights: registers agree as often as the sets of shingles do.
+        registers = sketch(hashes, rows, np.ones(len(hashes)), n, BANDS * BAND_REGISTERS)
         registers = registers.reshape(n, BANDS, BAND_REGISTERS)
         bands = np.tile(np.arange(BANDS, dtype=np.uint64), (n, 1))
         for k in range(BAND_REGISTERS):

@@ -99,6 +99,15 @@ def test_near_copies_are_found_among_many_texts_of_one_template(spark):
     assert {r["doc_id"]: r["group_id"] for r in found} == {i: min(i, 1000) for i in range(1002)}
 
 
+def test_repeated_passages_do_not_hide_equal_shingles(spark):
+    rows = []
+    for i in range(60):
+        passage, rest = (" ".join(f"{c}{i}n{k}" for k in range(60)) for c in "pr")
+        rows += [(i, f"{passage} {rest}", "a"), (1000 + i, f"{' '.join([passage] * 20)} {rest}", "a")]
+    found = near_duplicates.near_duplicates(table(spark, rows), "doc_id", "text").collect()
+    assert {r["doc_id"]: r["group_id"] for r in found} == {i: i % 1000 for i, _, _ in rows}
+
+
 def test_components_match_a_walk_over_the_links(spark):
     pick = random.Random(5)
     links = [(pick.randrange(80), pick.randrange(80)) for _ in range(60)]
