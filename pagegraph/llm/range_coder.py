@@ -10,6 +10,7 @@ of each other, so one numpy operation handles the same step of all of them.
 from __future__ import annotations
 
 import zlib
+from functools import lru_cache
 
 import numpy as np
 
@@ -224,11 +225,17 @@ def _times(a: int, b: int) -> int:
     return product
 
 
-def joined_checksum(first: int, second: int, second_ids: int) -> int:
-    """The checksum of two runs of ids together, from their own ones."""
-    power, factor, n = 1 << 31, 1 << 30, second_ids * 32
+@lru_cache(maxsize=4 * BLOCK_IDS)
+def _power(ids: int) -> int:
+    """What a checksum is multiplied by when ``ids`` more ids follow."""
+    power, factor, n = 1 << 31, 1 << 30, ids * 32
     while n:
         if n & 1:
             power = _times(factor, power)
         factor, n = _times(factor, factor), n >> 1
-    return _times(power, first) ^ second
+    return power
+
+
+def joined_checksum(first: int, second: int, second_ids: int) -> int:
+    """The checksum of two runs of ids together, from their own ones."""
+    return _times(_power(second_ids), first) ^ second

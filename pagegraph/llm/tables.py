@@ -26,14 +26,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: int | str) -> Iterator[pa.RecordBatch]:
+def slices(
+    batches: Iterator[pa.RecordBatch], text: int | str, most_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each piece holds a few megabytes of text or one row."""
     for batch in batches:
         column = batch.column(text).cast(pa.large_string())
         offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset :]
         at = 0
         while at < len(batch):
-            to = int(np.searchsorted(offsets[: len(batch) + 1], offsets[at] + SLICE_BYTES, "right"))
+            to = int(np.searchsorted(offsets[: len(batch) + 1], offsets[at] + most_bytes, "right"))
             to = min(max(to - 1, at + 1), at + SLICE_ROWS, len(batch))
             yield batch.slice(at, to - at)
             at = to

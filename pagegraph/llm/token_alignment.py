@@ -26,7 +26,8 @@ from pagegraph.llm.vocabularies import byte_level_ids, vocabulary_path
 BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
 PIECE_STEPS = 256
-TOKENS_AT_ONCE = 1 << 21
+TEXT_AT_ONCE = 1 << 20
+LINKS_AT_ONCE = 1 << 18
 FREQUENT_PAIRS = 1 << 20  # sent to every task: at most 24 MB
 PAIR = 1 << 20  # a pair of ids a, b is the number a * PAIR + b
 
@@ -178,7 +179,7 @@ def aligned(
         vocabulary, model = sent.value
         encoder, a_tokens = byte_level_ids(vocabulary), _byte_level_tokens(vocabulary)
         processor, b_tokens = _pieces(model)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_AT_ONCE):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             a_ids, n_a = encoder.encode([" " + t for t in texts])
             b_lists = processor.encode(texts, num_threads=1)
@@ -274,7 +275,7 @@ def _link_sums(texts: DataFrame, counts: DataFrame, lengths: tuple[np.ndarray, n
         (pairs, count_of, best), (a_lengths, b_lengths) = sent.value
         pairs = np.append(pairs, np.iinfo(np.int64).max)
         count_of, best = np.append(count_of, 0), np.append(best, False)
-        for batch in _of_few_tokens(batches):
+        for batch in _of_few_links(batches):
             a_ids, b_ids = (batch.column(c).flatten().to_numpy() for c in ("a_ids", "b_ids"))
             found = overlaps(np.cumsum(a_lengths[a_ids]), np.cumsum(b_lengths[b_ids]))
             rows = np.repeat(np.arange(len(batch)), batch.column("n_links").to_numpy())
@@ -310,13 +311,13 @@ def _link_sums(texts: DataFrame, counts: DataFrame, lengths: tuple[np.ndarray, n
     return both.groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
 
 
-def _of_few_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _of_few_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ends = np.cumsum(batch.column("n_links").to_numpy())
         at = 0
         while at < len(batch):
             before = ends[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(ends, before + TOKENS_AT_ONCE, "right")))
+            to = max(at + 1, int(np.searchsorted(ends, before + LINKS_AT_ONCE, "right")))
             yield batch.slice(at, to - at)
             at = to
 

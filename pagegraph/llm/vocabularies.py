@@ -10,10 +10,13 @@ from itertools import chain
 import numpy as np
 from tokenizers import Tokenizer
 
-# A single space after a sign that is no white space always begins a new piece,
-# so the parts of a text between such places can be encoded one by one.
-PARTS = re.compile(r"(?<=\S)(?= \S)")
-MOST_PARTS = 400_000
+# The vocabulary's pieces never reach across these places: a single space or line
+# feed between other signs, and a full stop or comma after a letter or digit.  So
+# the parts of a text between them can be encoded one by one.
+PARTS = re.compile(r"(?<=\S)(?=[ \n]\S)|(?<=[^\W_])(?=[.,])")
+# Without other white space beside a space, every single space is such a place.
+WIDE_SPACES = re.compile(r" \s|\s ")
+MOST_KNOWN = 400_000
 MOST_IDS = 8_000_000
 
 
@@ -22,8 +25,34 @@ def vocabulary_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+class _Known:
+    """The ids of strings seen lately, all in one array."""
+
+    def __init__(self) -> None:
+        self.places: dict[str, int] = {}
+        self.ids = np.zeros(0, np.int64)
+        self.ends = np.zeros(1, np.int64)
+
+    def full(self) -> bool:
+        return len(self.places) > MOST_KNOWN or len(self.ids) > MOST_IDS
+
+    def add(self, strings: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        n = len(self.places)
+        self.places.update(zip(strings, range(n, n + len(strings)), strict=True))
+        self.ids = np.concatenate([self.ids, ids])
+        self.ends = np.concatenate([self.ends, np.cumsum(sizes) + self.ends[-1]])
+
+    def take(self, lists: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all strings in order, and how many each list has."""
+        places = np.fromiter(map(self.places.__getitem__, chain.from_iterable(lists)), np.int64)
+        begin, stop = self.ends[places], self.ends[places + 1]
+        ends = np.append(0, np.cumsum(stop - begin))
+        ids = self.ids[np.repeat(begin - ends[:-1], stop - begin) + np.arange(ends[-1])]
+        return ids, np.diff(ends[np.cumsum([0] + [len(strings) for strings in lists])])
+
+
 class ByteLevelIds:
-    """Encodes texts with a byte-level vocabulary and remembers parts seen lately.
+    """Encodes texts with a byte-level vocabulary and remembers words seen lately.
 
     Special tokens are neither added nor looked for: their strings inside a text
     are plain text.
@@ -33,31 +62,33 @@ class ByteLevelIds:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
-        self._forget()
-
-    def _forget(self) -> None:
-        self.parts: dict[str, int] = {}
-        self.ids = np.zeros(0, np.int64)
-        self.ends = np.zeros(1, np.int64)
+        self.parts, self.words = _Known(), _Known()
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many each text has."""
-        if len(self.parts) > MOST_PARTS or len(self.ids) > MOST_IDS:
-            self._forget()
-        split = [PARTS.split(text) for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(self.parts))
-        if new:
-            made = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-            self.parts.update(zip(new, range(len(self.parts), len(self.parts) + len(new)), strict=True))
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(made), np.int64)])
-            ends = np.cumsum([len(ids) for ids in made]) + self.ends[-1]
-            self.ends = np.concatenate([self.ends, ends])
-        parts = np.fromiter(map(self.parts.__getitem__, chain.from_iterable(split)), np.int64)
-        begin, sizes = self.ends[parts], self.ends[parts + 1] - self.ends[parts]
-        ends = np.cumsum(sizes)
-        ids = self.ids[np.repeat(begin - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
-        text_ends = np.append(0, ends)[np.cumsum([0] + [len(s) for s in split])]
-        return ids, np.diff(text_ends)
+        if self.words.full():
+            self.words = _Known()
+        # A word stands for itself with a space before it.  The first one has no
+        # such space and gets one as a mark; a text that is kept whole gets two.
+        lists = []
+        for text in texts:
+            words = [" " + text] if WIDE_SPACES.search(text) else text.split(" ")
+            words[0] = " " + words[0]
+            lists.append(words)
+        new = list(set(chain.from_iterable(lists)).difference(self.words.places))
+        plain = [w[2:] if w.startswith("  ") else w[1:] if w.startswith(" ") else " " + w for w in new]
+        self.words.add(new, *self._encode_parts(plain))
+        return self.words.take(lists)
+
+    def _encode_parts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if self.parts.full():
+            self.parts = _Known()
+        lists = [PARTS.split(text) for text in texts]
+        new = list(set(chain.from_iterable(lists)).difference(self.parts.places))
+        made = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
+        sizes = np.array([len(ids) for ids in made], np.int64)
+        self.parts.add(new, np.fromiter(chain.from_iterable(made), np.int64), sizes)
+        return self.parts.take(lists)
 
 
 @lru_cache(maxsize=2)
