@@ -90,6 +90,75 @@ def two_hop_links(edges: DataFrame, keep_dead_ends: bool = False) -> DataFrame:
     return joined.select("pgfrom", "pgto", out.alias("pgtoto"))
 
 
+def two_hop_rows(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+    """The two-hop rows of some distinct edges ``pairs`` only.
+
+    Lists are built for the targets of these pairs alone, from the links in
+    ``edges``; pairs whose target links to nothing have no row.
+    """
+    wanted = pairs.select(F.col("pgto").alias("pgfrom")).distinct()
+    lists = out_adjacency(edges.join(wanted, "pgfrom", "left_semi"))
+    return pairs.join(lists, pairs["pgto"] == lists["page"]).select(
+        "pgfrom", "pgto", F.col("links").alias("pgtoto")
+    )
+
+
+def changed_links(pages: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Title-to-title edges with links that one of two link snapshots has more often.
+
+    Links are counted by page id first, so that only those that changed are
+    joined with the pages: ``pgfrom``, ``pgto``.
+    """
+    signed = before.select("pl_from", "pl_title", F.lit(-1).alias("n")).unionByName(
+        after.select("pl_from", "pl_title", F.lit(1).alias("n"))
+    )
+    raw = signed.groupBy("pl_from", "pl_title").agg(F.sum("n").alias("n")).where("n <> 0")
+    titles = articles(pages).select("page_id", F.col("page_title").alias("pgfrom"))
+    return (
+        raw.join(titles, raw["pl_from"] == titles["page_id"])
+        .select("pgfrom", F.col("pl_title").alias("pgto"))
+        .distinct()
+    )
+
+
+def _with_removed(fresh: DataFrame, old_pairs: DataFrame) -> DataFrame:
+    """New rows, and the old pairs that have none any more with ``removed`` set."""
+    gone = old_pairs.join(fresh.select("pgfrom", "pgto"), ["pgfrom", "pgto"], "left_anti")
+    return fresh.withColumn("removed", F.lit(False)).unionByName(
+        gone.select("pgfrom", "pgto", F.lit(None).cast("array<string>").alias("pgtoto"), F.lit(True).alias("removed"))
+    )
+
+
+def two_hop_changes(pages: DataFrame, before: DataFrame, after: DataFrame, changed: DataFrame) -> DataFrame:
+    """The two-hop rows that a new link snapshot can affect, with ``removed``.
+
+    ``changed`` holds the ``changed_links``.  A row (a, b) is affected if the
+    links of a or those of b changed.
+    """
+    sources = changed.select("pgfrom").distinct()
+    targets = sources.select(F.col("pgfrom").alias("pgto"))
+
+    def touched(edges: DataFrame) -> DataFrame:
+        own = edges.join(sources, "pgfrom", "left_semi").select("pgfrom", "pgto")
+        return own.unionByName(edges.join(targets, "pgto", "left_semi").select("pgfrom", "pgto")).distinct()
+
+    edges = resolve_links(pages, after)
+    return _with_removed(two_hop_rows(touched(edges), edges), touched(resolve_links(pages, before)))
+
+
+def shared_target_changes(
+    pages: DataFrame, before: DataFrame, after: DataFrame, changed: DataFrame
+) -> DataFrame:
+    """The co-citation rows that a new link snapshot can affect, with ``removed``.
+
+    A row (a, b) is affected if the articles that link to b changed.
+    """
+    targets = changed.select("pgto").distinct()
+    new = resolve_links(pages, after).join(targets, "pgto", "left_semi")
+    old = ascii_source_edges(resolve_links(pages, before).join(targets, "pgto", "left_semi"))
+    return _with_removed(shared_target_links(new), old.select("pgfrom", "pgto").distinct())
+
+
 def ascii_source_edges(edges: DataFrame) -> DataFrame:
     """Edges whose source title has only code points below 128."""
     return edges.where(is_ascii("pgfrom"))

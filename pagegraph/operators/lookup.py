@@ -3,25 +3,22 @@
 The page-view form takes a comma-separated list of titles; the graph form
 takes one title (commas included).  Both normalise what was typed (see
 ``functions.titles``) and look the result up by exact, case-sensitive match.
-Requests are a small table next to the stored hourly and graph tables: the
-requested titles become ranges that the Parquet scan compares with the title
-statistics of its row groups, so most of a stored table is never read.
+Requests are a small table next to the stored hourly and graph tables, so their
+titles are normalised once and sent to where the stored rows are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagegraph.functions.titles import normalize_title
 from pagegraph.operators.joins import broadcast_if_small
+from pagegraph.session import cut_lineage
 
 PAGEVIEWS_FORM = "pageviews"
 GRAPH_FORM = "graph"
 
-# Requested titles are folded into at most this many ranges for the scan.
-PRUNE_RANGES = 256
-
 
 def request_items(requests: DataFrame, normalize: bool = True) -> DataFrame:
     """Page-view requests split on commas: request_id, pos, raw, title.
@@ -43,58 +40,39 @@ def graph_requests(requests: DataFrame) -> DataFrame:
     return rows.select("request_id", normalize_title("title_text").alias("title"))
 
 
-def _within(column: Column, ranges: list[tuple[str, str]]) -> Column:
-    """Whether a value lies in one of the sorted ranges, by halving their list."""
-    if len(ranges) == 1:
-        low, high = ranges[0]
-        return (column >= low) & (column <= high)
-    middle = len(ranges) // 2
-    split = ranges[middle][0]
-    return ((column < split) & _within(column, ranges[:middle])) | (
-        (column >= split) & _within(column, ranges[middle:])
-    )
-
-
 def prune_to_titles(table: DataFrame, keys: DataFrame, column: str, key: str = "title") -> DataFrame:
-    """Filter ``table`` to ranges of values that cover those in ``keys``.
+    """Filter ``table`` to the range of values between the first and last key.
 
-    Any number of keys is folded into at most ``PRUNE_RANGES`` ranges of
-    neighbouring titles.  Parquet compares them with the first and last title
-    of each row group and skips the groups between them; the following join
-    picks the exact titles.
+    Parquet skips the row groups outside that range, so a request for one title
+    reads little of a sorted table.  A following join picks the exact titles.
     """
-    folded = (
-        keys.select(key)
-        .where(F.col(key).isNotNull())
-        .distinct()
-        .repartitionByRange(PRUNE_RANGES, key)
-        .groupBy(F.spark_partition_id())
-        .agg(F.min(key).alias("low"), F.max(key).alias("high"))
-    )
-    ranges = sorted((row["low"], row["high"]) for row in folded.collect())
-    # Python and Spark both order text by code point.
-    return table.where(_within(F.col(column), ranges) if ranges else F.lit(False))
+    low, high = keys.agg(F.min(key), F.max(key)).first()
+    return table.where(F.col(column).between(low, high) if low is not None else F.lit(False))
 
 
 def pageview_lookup(items: DataFrame, hourly: DataFrame) -> DataFrame:
     """The hourly history of every request item, ranked by (pos, ts) per request."""
-    stored = prune_to_titles(hourly, items, "title").select("title", "ts", "vcount")
-    hits = items.select("request_id", "pos", "title").join(stored, "title")
+    asked = cut_lineage(items.select("request_id", "pos", "title"))
+    stored = prune_to_titles(hourly, asked, "title").select("title", "ts", "vcount")
+    hits = stored.join(broadcast_if_small(asked), "title")
     w = Window.partitionBy("request_id").orderBy("pos", "ts")
     return hits.select(
         "request_id", "pos", "title", "ts", "vcount", F.row_number().over(w).alias("rank")
     )
 
 
-def graph_lookup(requests: DataFrame, graph: DataFrame) -> DataFrame:
-    """Every stored two-hop row of each graph request's title."""
-    asked = broadcast_if_small(graph_requests(requests))
-    rows = prune_to_titles(graph, asked, "pgfrom")
-    return rows.join(asked, rows["pgfrom"] == asked["title"]).select(
+def graph_answers(asked: DataFrame, graph: DataFrame) -> DataFrame:
+    """The two-hop rows of each asked title (request_id, title)."""
+    return graph.join(broadcast_if_small(asked), graph["pgfrom"] == asked["title"]).select(
         "request_id", "pgfrom", "pgto", "pgtoto"
     )
 
 
+def graph_lookup(requests: DataFrame, graph: DataFrame) -> DataFrame:
+    """Every two-hop row of each graph request's title."""
+    return graph_answers(cut_lineage(graph_requests(requests)), graph)
+
+
 def _laid_out(answers: DataFrame) -> DataFrame:
     """Graph answers with each row's first node id (rows in pgto order)."""
     w = (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pagegraph.operators import graph, views
 from pagegraph.plans.view_jobs import daily, hourly
 from pagegraph.session import cut_lineage, scratch_path
-from pagegraph.sinks.tables import GRAPH, read_table, write_json_lines, write_table
+from pagegraph.sinks.tables import GRAPH, TableSpec, change_rows, read_table, write_json_lines, write_table
 from pagegraph.sources import tables
 
 
@@ -28,6 +28,30 @@ def build_shared_target_graph(pages: DataFrame, links: DataFrame, table_path: st
     return read_table(pages.sparkSession, table_path, GRAPH)
 
 
+def refresh_link_graph(
+    pages: DataFrame, before: DataFrame, after: DataFrame, table_path: str, spec: TableSpec = GRAPH
+) -> DataFrame:
+    """Bring the stored two-hop table from one link snapshot to the next.
+
+    Only rows whose source or target has changed links are built again, and only
+    the buckets where a row differs are written.  Returns the keys of new and
+    changed rows.
+    """
+    changed = cut_lineage(graph.changed_links(pages, before, after))
+    rows = graph.two_hop_changes(pages, before, after, changed)
+    return change_rows(pages.sparkSession, table_path, rows, spec)
+
+
+def refresh_shared_target_graph(
+    pages: DataFrame, before: DataFrame, after: DataFrame, table_path: str, spec: TableSpec = GRAPH
+) -> DataFrame:
+    """Bring the stored co-citation table from one link snapshot to the next, as
+    ``refresh_link_graph`` does for the two-hop table."""
+    changed = cut_lineage(graph.changed_links(pages, before, after))
+    rows = graph.shared_target_changes(pages, before, after, changed)
+    return change_rows(pages.sparkSession, table_path, rows, spec)
+
+
 def export_pages_json(pages: DataFrame, path: str) -> None:
     """Write article pages as JSON Lines of page_id and page_title strings."""
     arts = graph.articles(pages).select("page_id", "page_title")

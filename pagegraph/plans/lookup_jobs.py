@@ -3,20 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagegraph.operators import graph, lookup
+from pagegraph.operators.joins import broadcast_if_small
 from pagegraph.plans.graph_jobs import build_link_graph, edges
 from pagegraph.plans.view_jobs import daily, hourly, load_hourly
-from pagegraph.session import scratch_path
+from pagegraph.session import cut_lineage, scratch_path
+from pagegraph.sinks.tables import GRAPH, read_keys
 from pagegraph.sources import tables
 
 
-def _stored_graph(spark: SparkSession, root: str) -> DataFrame:
-    return build_link_graph(
-        tables.wiki_page(spark, root), tables.wiki_link(spark, root), scratch_path(spark, "graph")
-    )
-
-
 def normalized_request_titles(spark: SparkSession, root: str) -> DataFrame:
     """Page-view requests split on commas, each item normalised."""
     return lookup.request_items(tables.title_requests(spark, root))
@@ -38,13 +35,19 @@ def exact_title_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def graph_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Every graph request's stored two-hop rows."""
-    return lookup.graph_lookup(tables.title_requests(spark, root), _stored_graph(spark, root))
+    path = scratch_path(spark, "graph")
+    build_link_graph(tables.wiki_page(spark, root), tables.wiki_link(spark, root), path)
+    asked = cut_lineage(lookup.graph_requests(tables.title_requests(spark, root)))
+    return lookup.graph_answers(asked, read_keys(spark, path, GRAPH, asked, "title"))
 
 
 def _answers(spark: SparkSession, root: str) -> DataFrame:
-    requests = tables.title_requests(spark, root)
-    two_hop = graph.two_hop_links(edges(spark, root))
-    return lookup.graph_lookup(requests, two_hop)
+    """Graph answers straight from the links, built for the asked titles only."""
+    asked = cut_lineage(lookup.graph_requests(tables.title_requests(spark, root)))
+    links = edges(spark, root)
+    titles = broadcast_if_small(asked.select(F.col("title").alias("pgfrom")).distinct())
+    pairs = links.join(titles, "pgfrom", "left_semi").distinct()
+    return cut_lineage(lookup.graph_answers(asked, graph.two_hop_rows(pairs, links)))
 
 
 def neighbourhood_nodes(spark: SparkSession, root: str) -> DataFrame:

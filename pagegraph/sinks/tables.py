@@ -6,7 +6,9 @@ Each table is laid out for its lookup key:
   title, so Parquet row-group statistics let a lookup by title skip all but
   one row group per file.
 * daily -- key (day, title); partitioned by ``day``, sorted by title.
-* graph -- key (pgfrom, pgto); clustered and sorted by pgfrom.
+* graph -- key (pgfrom, pgto); partitioned into buckets by a hash of pgfrom and
+  sorted by pgfrom, so that a lookup reads only the buckets of its titles and
+  an update rewrites only the buckets it touches.
 
 Rows are placed with a ``rebalance`` on the partition (or first key)
 column: adaptive execution splits a day or key holding a large share of the
@@ -25,17 +27,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagegraph.session import scratch_path
+from pagegraph.operators.joins import broadcast_if_small
+from pagegraph.session import cut_lineage, scratch_path
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table: key columns, partition column, sort order and typed columns."""
+    """A stored table: key columns, partition column, sort order and typed columns.
+
+    With ``buckets``, the partition column is no column of the rows but a hash of
+    their first key column.  A large table takes more buckets
+    (``dataclasses.replace(GRAPH, buckets=4096)``), the same ones each time.
+    """
 
     key: tuple[str, ...]
-    partition_by: str | None
+    partition_by: str
     sort_by: tuple[str, ...]
     schema: str
+    buckets: int | None = None
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -47,29 +56,54 @@ HOURLY = TableSpec(
 )
 DAILY = TableSpec(("day", "title"), "day", ("title",), "day date, title string, vcount bigint")
 GRAPH = TableSpec(
-    ("pgfrom", "pgto"), None, ("pgfrom", "pgto"), "pgfrom string, pgto string, pgtoto array<string>"
+    ("pgfrom", "pgto"),
+    "bucket",
+    ("pgfrom", "pgto"),
+    "pgfrom string, pgto string, pgtoto array<string>",
+    buckets=64,
 )
 
 
+def _partitioned(df: DataFrame, spec: TableSpec, key: str | None = None) -> DataFrame:
+    """``df`` with the partition column, which buckets derive from the key."""
+    if not spec.buckets:
+        return df
+    return df.withColumn(
+        spec.partition_by, F.pmod(F.xxhash64(key or spec.key[0]), F.lit(spec.buckets)).cast("int")
+    )
+
+
 def _laid_out(df: DataFrame, spec: TableSpec) -> DataFrame:
-    rows = df.select(*spec.columns)
-    if spec.partition_by:
-        rows = rows.hint("rebalance", spec.partition_by)
-        return rows.sortWithinPartitions(spec.partition_by, *spec.sort_by)
-    return rows.hint("rebalance", spec.sort_by[0]).sortWithinPartitions(*spec.sort_by)
+    rows = _partitioned(df.select(*spec.columns), spec).hint("rebalance", spec.partition_by)
+    return rows.sortWithinPartitions(spec.partition_by, *spec.sort_by)
 
 
 def write_table(df: DataFrame, path: str, spec: TableSpec, fmt: str = "parquet") -> None:
     """Write ``df`` as a new table at ``path`` in the layout of ``spec``."""
     writer = _laid_out(df, spec).write.mode("errorifexists").format(fmt)
-    if spec.partition_by:
-        writer = writer.partitionBy(spec.partition_by)
-    writer.save(path)
+    writer.partitionBy(spec.partition_by).save(path)
+
+
+def _stored_rows(spark: SparkSession, path: str, spec: TableSpec, fmt: str = "parquet") -> DataFrame:
+    schema = f"{spec.schema}, {spec.partition_by} int" if spec.buckets else spec.schema
+    return spark.read.format(fmt).schema(schema).load(path)
 
 
 def read_table(spark: SparkSession, path: str, spec: TableSpec, fmt: str = "parquet") -> DataFrame:
     """Read a stored table, which may have no rows yet, with its columns in spec order."""
-    return spark.read.format(fmt).schema(spec.schema).load(path).select(*spec.columns)
+    return _stored_rows(spark, path, spec, fmt).select(*spec.columns)
+
+
+def read_keys(spark: SparkSession, path: str, spec: TableSpec, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of a bucketed table whose first key column is among ``keys[key]``.
+
+    The keys are joined by bucket too, and Spark reads only the buckets that
+    the keys turn out to need.
+    """
+    wanted = _partitioned(keys.select(F.col(key).alias(spec.key[0])).distinct(), spec)
+    rows = _stored_rows(spark, path, spec)
+    found = rows.join(broadcast_if_small(wanted), [spec.partition_by, spec.key[0]], "left_semi")
+    return found.select(*spec.columns)
 
 
 def replace_partitions(
@@ -95,7 +129,7 @@ def replace_partitions(
     if values:
         spark = df.sparkSession
         wanted = spark.createDataFrame([(v,) for v in values], [spec.partition_by])
-        present = df.select(spec.partition_by).distinct()
+        present = _partitioned(df, spec).select(spec.partition_by).distinct()
         missing = [r[0] for r in wanted.join(present, spec.partition_by, "left_anti").collect()]
         data_cols = [c for c in spec.columns if c != spec.partition_by]
         empty = spark.createDataFrame([], df.select(*data_cols).schema)
@@ -143,12 +177,47 @@ def upsert_table(
     overwrite the files it reads.  The staged rows then replace exactly those
     partitions.  Merging the same batch again gives the same table.
     """
+    if spec.buckets:
+        change_rows(spark, path, batch.withColumn("removed", F.lit(False)), spec)
+        return
     old = read_table(spark, path, spec, fmt)
     stage = scratch_path(spark, "upsert-stage")
     merged_rows(old, batch, spec).write.format(fmt).partitionBy(spec.partition_by).save(stage)
     replace_partitions(read_table(spark, stage, spec, fmt), path, spec, fmt)
 
 
+def change_rows(spark: SparkSession, path: str, changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """Replace, add and remove single rows of the table at ``path``.
+
+    ``changes`` has the table's columns and ``removed``; each key stands there
+    once.  Only partitions that hold one of these keys are read, and only those
+    where a row really differs are written again, so a second run with the same
+    changes writes nothing.  Returns the keys of the rows that are new or differ.
+    """
+    part = spec.partition_by
+    key = list(dict.fromkeys([part, *spec.key]))
+    values = [c for c in spec.columns if c not in key]
+    new = _partitioned(changes, spec).select(*key, "removed", F.struct(*values).alias("new"))
+    touched = broadcast_if_small(new.select(part).distinct())
+    old = _stored_rows(spark, path, spec).join(touched, part, "left_semi")
+    old = old.select(*key, F.struct(*values).alias("old"))
+    merged = old.join(new, key, "full")
+    removed = F.coalesce("removed", F.lit(False))
+    differs = F.when(removed, F.col("old").isNotNull()).otherwise(
+        F.col("new").isNotNull() & ~F.col("new").eqNullSafe(F.col("old"))
+    )
+    staged = cut_lineage(
+        merged.select(
+            *key, F.coalesce("new", "old").alias("values"), removed.alias("removed"), differs.alias("differs")
+        )
+    )
+    parts = sorted(row[0] for row in staged.where("differs").select(part).distinct().collect())
+    if parts:
+        kept = staged.where(F.col(part).isin(parts) & ~F.col("removed"))
+        replace_partitions(kept.select(*key, "values.*"), path, spec, values=parts)
+    return staged.where("differs and not removed").select(*spec.key)
+
+
 def write_json_lines(
     df: DataFrame, path: str, partition_by: str | None = None, shuffle: bool = True
 ) -> None:

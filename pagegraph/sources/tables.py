@@ -41,6 +41,7 @@ SCHEMAS = {
     "view_records": VIEW_RECORDS,
     "wiki_page": WIKI_PAGE,
     "wiki_link": WIKI_LINK,
+    "wiki_link_next": WIKI_LINK,
     "title_requests": TITLE_REQUESTS,
     "dump_files": DUMP_FILES,
 }
@@ -68,6 +69,11 @@ def wiki_link(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "wiki_link")
 
 
+def wiki_link_next(spark: SparkSession, root: str) -> DataFrame:
+    """The link snapshot that follows ``wiki_link``."""
+    return read_table(spark, root, "wiki_link_next")
+
+
 def title_requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "title_requests")
 

@@ -9,7 +9,9 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ["dump_lines", "view_records", "wiki_page", "wiki_link", "title_requests", "dump_files"]
+RAW_TABLES = [
+    "dump_lines", "view_records", "wiki_page", "wiki_link", "wiki_link_next", "title_requests", "dump_files"
+]
 
 
 def data_dir(name: str) -> str:
