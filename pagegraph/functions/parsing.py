@@ -57,6 +57,14 @@ def file_hour(file_name: Column | str) -> Column:
     return F.try_to_timestamp(F.concat(day, hour), F.lit("yyyyMMddHH"))
 
 
+def file_stamp(file_name: Column | str) -> Column:
+    """The full time in a ``pageviews-YYYYMMDD-HHmmss`` part of a key, as
+    ``yyyy-MM-dd-HHmmss``; null for keys without a valid one."""
+    name = F.regexp_extract(_col(file_name), r"[^/]*$", 0)
+    stamp = F.regexp_extract(name, r"(?:pageviews|projectviews)-([0-9]{8}-[0-9]{6})", 1)
+    return F.date_format(F.try_to_timestamp(stamp, F.lit("yyyyMMdd-HHmmss")), "yyyy-MM-dd-HHmmss")
+
+
 def taken_dump_file(file_name: Column | str, root: str = "pageviews/") -> Column:
     """True for keys of hourly dump files under ``root``.
 

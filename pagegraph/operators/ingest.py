@@ -19,6 +19,8 @@ from pagegraph.functions.parsing import (
     TOO_FEW_FIELDS,
     dump_fields,
     file_hour,
+    file_stamp,
+    line_reason,
     strict_count,
     taken_dump_file,
 )
@@ -56,6 +58,26 @@ def parsed_lines(lines: DataFrame, root: str = "pageviews/") -> DataFrame:
     )
 
 
+def record_texts(lines: DataFrame, root: str = "pageviews/") -> DataFrame:
+    """Every line of a taken file as a view record of strings, exactly as written.
+
+    Columns: title, vcount, ymdh (the file's time with minutes and seconds, null
+    if its name has none), prj, and file_name, line_no, value and reason, which is
+    null for accepted lines.
+    """
+    split = taken_lines(lines, root).withColumn("f", dump_fields("value"))
+    return split.select(
+        F.get("f", 1).alias("title"),
+        F.get("f", 2).alias("vcount"),
+        file_stamp("file_name").alias("ymdh"),
+        F.get("f", 0).alias("prj"),
+        "file_name",
+        "line_no",
+        "value",
+        line_reason("value").alias("reason"),
+    )
+
+
 def file_hours(lines: DataFrame, root: str = "pageviews/") -> DataFrame:
     """One row per taken file: file_name and the UTC hour its name names.
 

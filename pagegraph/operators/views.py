@@ -171,6 +171,26 @@ def percent_change(hourly: DataFrame, start=None, end=None) -> DataFrame:
     )
 
 
+def percent_change_before(items: DataFrame, hourly: DataFrame, hours: int = 24) -> DataFrame:
+    """Percent change of each requested title over the hours before its request.
+
+    ``items`` has request_id, pos, title and submitted_at.  Each item has its own
+    range, ``submitted_at - hours <= ts < submitted_at``, and its own base, the
+    first non-zero count in it; before that the change is null.  Items meet the
+    hourly table by title and day, so only the days of some range are read.
+    """
+    start = F.col("submitted_at") - F.make_interval(hours=F.lit(hours))
+    day = F.explode(F.sequence(F.to_date(start), F.to_date("submitted_at")))
+    asked = items.select("request_id", "pos", "title", "submitted_at", start.alias("start"), day.alias("day"))
+    found = hourly.join(broadcast_if_small(asked), ["title", "day"]).where("ts >= start and ts < submitted_at")
+    so_far = Window.partitionBy("request_id", "pos").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    base = F.first(F.nullif(F.col("vcount"), F.lit(0)), ignorenulls=True).over(so_far)
+    return found.select(
+        "request_id", "pos", "title", "ts", "vcount",
+        (F.lit(100.0) * (F.col("vcount") - base) / base).alias("pct_change"),
+    )
+
+
 def peak_views(hourly: DataFrame) -> DataFrame:
     """Per title, its largest hourly count and the earliest hour with it."""
     best = F.min(F.struct((-F.col("vcount")).alias("neg"), F.col("ts").alias("ts")))

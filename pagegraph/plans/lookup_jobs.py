@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagegraph.operators import graph, lookup
+from pagegraph.operators import graph, lookup, views
 from pagegraph.operators.joins import broadcast_if_small
 from pagegraph.plans.graph_jobs import build_link_graph, edges
 from pagegraph.plans.view_jobs import daily, hourly, load_hourly
@@ -33,6 +33,15 @@ def exact_title_lookup(spark: SparkSession, root: str) -> DataFrame:
     return lookup.pageview_lookup(items, stored).drop("rank")
 
 
+def request_percent_change(spark: SparkSession, root: str) -> DataFrame:
+    """Each page-view request's titles in percent of their level a day before it."""
+    stored = load_hourly(tables.view_records(spark, root), scratch_path(spark, "hourly"))
+    requests = tables.title_requests(spark, root)
+    items = lookup.request_items(requests).join(requests.select("request_id", "submitted_at"), "request_id")
+    asked = cut_lineage(items.select("request_id", "pos", "title", "submitted_at"))
+    return views.percent_change_before(asked, stored)
+
+
 def graph_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Every graph request's stored two-hop rows."""
     path = scratch_path(spark, "graph")

@@ -149,3 +149,22 @@ WITH {ITEMS_CTE}, {HOURLY_CTE}
 SELECT i.request_id, i.pos, i.raw AS title, h.ts, h.vcount
 FROM items i JOIN hourly h ON h.title = i.raw
 """
+
+REQUEST_PERCENT_CHANGE_SQL = f"""
+WITH {ITEMS_CTE}, {HOURLY_CTE},
+in_range AS (
+    SELECT n.request_id, n.pos, n.title, h.ts, h.vcount
+    FROM normalized n
+    JOIN title_requests r USING (request_id)
+    JOIN hourly h ON h.title = n.title
+     AND h.ts >= timezone('UTC', r.submitted_at) - INTERVAL 24 HOUR
+     AND h.ts < timezone('UTC', r.submitted_at)
+),
+based AS (
+    SELECT *, first_value(NULLIF(vcount, 0) IGNORE NULLS) OVER (
+        PARTITION BY request_id, pos ORDER BY ts ROWS UNBOUNDED PRECEDING) AS base
+    FROM in_range
+)
+SELECT request_id, pos, title, ts, vcount, 100.0 * (vcount - base) / CAST(base AS DOUBLE) AS pct_change
+FROM based
+"""

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from pagegraph.functions.timekeys import ymdh_day
 from pagegraph.operators import views
-from pagegraph.session import scratch_path
+from pagegraph.session import cut_lineage, scratch_path
 from pagegraph.sinks.tables import (
     DAILY,
     HOURLY,
+    TRENDING,
     read_table,
     replace_partitions,
     table_exists,
@@ -69,6 +70,37 @@ def backfill_days(records: DataFrame, table_path: str, start: dt.date, end: dt.d
     replace_partitions(views.hourly_views(in_range), table_path, HOURLY, values=days)
 
 
+def load_trending(daily: DataFrame, table_path: str) -> DataFrame:
+    """Store each day's trending titles, computed from the daily table."""
+    write_table(views.trending_pages(daily), table_path, TRENDING)
+    return read_table(daily.sparkSession, table_path, TRENDING)
+
+
+def merge_late_views(
+    batch: DataFrame, hourly_path: str, daily_path: str, trending_path: str
+) -> list[dt.date]:
+    """Merge late hourly sums into the hourly table and bring the tables made from it up to date.
+
+    Only the days in ``batch`` are summed again.  Their trending titles and those
+    of the following days, whose gains start from them, are chosen again.  All
+    other stored days stay as they are, and a second run gives the same tables.
+    Returns the days of the batch.
+    """
+    spark = batch.sparkSession
+    batch = cut_lineage(batch)
+    days = [row["day"] for row in batch.select("day").distinct().collect()]
+    upsert_table(spark, hourly_path, batch, HOURLY)
+    hourly = read_table(spark, hourly_path, HOURLY).where(F.col("day").isin(days))
+    replace_partitions(views.daily_views(hourly), daily_path, DAILY)
+    one = dt.timedelta(days=1)
+    again = sorted({*days, *(day + one for day in days)})
+    needed = {*again, *(day - one for day in again)}
+    daily = read_table(spark, daily_path, DAILY).where(F.col("day").isin(list(needed)))
+    trending = views.trending_pages(daily).where(F.col("day").isin(again))
+    replace_partitions(trending, trending_path, TRENDING)
+    return days
+
+
 def typed_view_records(spark: SparkSession, root: str) -> DataFrame:
     """Every record with typed hour and count (unparsable counts are null)."""
     return views.typed_records(tables.view_records(spark, root))

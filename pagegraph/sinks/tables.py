@@ -55,6 +55,12 @@ HOURLY = TableSpec(
     ("title", "ts"), "day", ("title", "ts"), "title string, ts timestamp, day date, vcount bigint"
 )
 DAILY = TableSpec(("day", "title"), "day", ("title",), "day date, title string, vcount bigint")
+TRENDING = TableSpec(
+    ("day", "title"),
+    "day",
+    ("rank",),
+    "day date, rank int, title string, vcount bigint, prev_vcount bigint, gain bigint",
+)
 GRAPH = TableSpec(
     ("pgfrom", "pgto"),
     "bucket",
@@ -190,7 +196,7 @@ def change_rows(spark: SparkSession, path: str, changes: DataFrame, spec: TableS
     """Replace, add and remove single rows of the table at ``path``.
 
     ``changes`` has the table's columns and ``removed``; each key stands there
-    once.  Only partitions that hold one of these keys are read, and only those
+    once, without nulls.  Only partitions that hold one of these keys are read, and only those
     where a row really differs are written again, so a second run with the same
     changes writes nothing.  Returns the keys of the rows that are new or differ.
     """
