@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagegraph.llm.components import components
@@ -208,10 +208,12 @@ def _leader_pairs(led: DataFrame) -> DataFrame:
     Two leaders of a bucket meet once, not once for each of them.
     """
     leads = F.array_contains("leaders.text_key", F.col("text_key"))
+
+    def meets(leader: Column) -> Column:
+        return (leader["group"] != F.col("group")) & (~leads | (leader["text_key"] < F.col("text_key")))
+
     return (
-        led.withColumn("leader", F.explode("leaders"))
-        .where("leader.group <> group")
-        .where(~leads | (F.col("leader.text_key") < F.col("text_key")))
+        led.withColumn("leader", F.explode(F.filter("leaders", meets)))
         .select(
             F.col("leader.text_key").alias("a"),
             F.col("text_key").alias("b"),
