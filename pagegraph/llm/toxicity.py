@@ -47,33 +47,44 @@ def toxic_features(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     pair of neighbours it stands between, so that passages which many texts
     copy from each other count once.
     """
+    found = [_feature_counts(texts, labels, line) for line in range(len(PREFIXES) + 1)]
+    features, n, k = (np.concatenate(column) for column in zip(*found, strict=True))
+    if not len(features):
+        return np.zeros(0, np.uint64)
+    share = min(max(float(labels.mean()), 1e-3), 1 - 1e-3)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        surprise = k * np.log(k / n / share)
+        surprise += np.where(n > k, (n - k) * np.log((n - k) / n / (1 - share)), 0)
+    strong = (k >= FEWEST_PLACES) & (k / n > (1 + share) / 2)
+    return np.unique(features[strong & (2 * surprise > 2 * np.log(len(features)))])
+
+
+def _feature_counts(texts: pa.Array, labels: np.ndarray, line: int) -> tuple[np.ndarray, ...]:
+    """Features of one kind, in how many places each stands, and how many of these are toxic.
+
+    One kind at a time bounds the memory: whole words, or first letters of one length.
+    """
     seen = []
     for piece, at in _pieces(texts):
-        words = word_hashes(piece, prefixes=PREFIXES)
+        words = word_hashes(piece, prefixes=PREFIXES[line - 1 : line] if line else ())
         around = np.zeros(len(words.hashes), np.uint64)
         around[1:] = words.hashes[:-1]
         around[:-1] += mix(words.hashes[1:])
-        toxic = labels[words.rows + at].astype(np.uint64)
-        for line in _features(words):
-            has = line > 0
-            seen.append(np.stack([line[has], (around[has] & ~np.uint64(1)) | toxic[has]]))
+        around = (around & ~np.uint64(1)) | labels[words.rows + at].astype(np.uint64)
+        features = _features(words)[-1]
+        seen.append(np.stack([features, around])[:, features > 0])
     if not seen:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)
     features, around = np.concatenate(seen, axis=1)
+    seen.clear()
     order = np.lexsort((around, features))
     features, around = features[order], around[order]
     new = np.ones(len(features), bool)
     new[1:] = (features[1:] != features[:-1]) | (around[1:] != around[:-1])
-    features, toxic = features[new], around[new] & np.uint64(1)
-    features, place = np.unique(features, return_inverse=True)
-    n = np.bincount(place, minlength=len(features)).astype(float)
-    k = np.bincount(place, toxic.astype(float), minlength=len(features))
-    share = min(max(float(labels.mean()), 1e-3), 1 - 1e-3)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        surprise = k * np.log(k / n / share)
-        surprise += np.where(n > k, (n - k) * np.log((n - k) / n / (1 - share)), 0)
-    strong = (k >= FEWEST_PLACES) & (k / n > (1 + share) / 2)
-    return features[strong & (2 * surprise > 2 * np.log(len(features)))]
+    features, toxic = features[new], (around[new] & np.uint64(1)).astype(float)
+    starts = np.flatnonzero(np.append(True, features[1:] != features[:-1])) if len(features) else np.zeros(0, int)
+    n = np.diff(np.append(starts, len(features))).astype(float)
+    return features[starts], n, np.add.reduceat(toxic, starts) if len(starts) else n
 
 
 class Chain:

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagegraph.operators.joins import broadcast_if_small
+
 ROWS_PER_CLASS = 4000
 LONGEST_TEXT = 50_000
 
@@ -48,9 +50,10 @@ def training_sample(
     drawn = F.pmod(F.xxhash64("doc"), F.lit(1 << 30)) / float(1 << 30)
     rate = F.when(F.col("label") == 1, rates[1]).otherwise(rates[0])
     texts = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
+    # About as many ids as the sample has rows: only texts of the sample are moved.
+    ids = broadcast_if_small(clear.where(drawn < rate).select("doc", "label"))
     sample = (
-        texts.where(drawn < max(rates.values()))
-        .join(clear.where(drawn < rate).select("doc", "label"), "doc")
+        texts.join(ids, "doc")
         .where(F.coalesce(F.length("text"), F.lit(0)) <= LONGEST_TEXT)
         .select("text", F.col("label").cast("int"))
     )
