@@ -212,8 +212,13 @@ def _leader_pairs(led: DataFrame) -> DataFrame:
     def meets(leader: Column) -> Column:
         return (leader["group"] != F.col("group")) & (~leads | (leader["text_key"] < F.col("text_key")))
 
+    # The buckets of near copies mostly have the same leaders: their members are
+    # taken once, not once for each band.
     return (
-        led.withColumn("leader", F.explode(F.filter("leaders", meets)))
+        led.select("text_key", "group", F.filter("leaders", meets).alias("leaders"))
+        .where(F.size("leaders") > 0)
+        .distinct()
+        .withColumn("leader", F.explode("leaders"))
         .select(
             F.col("leader.text_key").alias("a"),
             F.col("text_key").alias("b"),
