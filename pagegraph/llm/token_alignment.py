@@ -272,6 +272,8 @@ def _link_sums(texts: DataFrame, counts: DataFrame, lengths: tuple[np.ndarray, n
     names = ["row", "pair", "n", "n_best", "count_sum"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        byte_level_ids.cache_clear()  # a worker may still hold the encoders, which are done
+        _pieces.cache_clear()
         (pairs, count_of, best), (a_lengths, b_lengths) = sent.value
         pairs = np.append(pairs, np.iinfo(np.int64).max)
         count_of, best = np.append(count_of, 0), np.append(best, False)
