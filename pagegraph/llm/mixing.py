@@ -1,11 +1,15 @@
 """Mix sources to target weights by pivotal rounding of copy counts.
 
 A document is taken ``target / size`` times its source's share.  The whole
-part of that number is certain; the fraction is settled by pairing documents:
-one of a pair passes words to the other until either fraction becomes 0 or 1.
-The direction is random in such a way that no expectation changes, and the
-words expected from the pair stay the same at every step.  So each source ends
-within one document of its target.
+part of that number is certain; the fraction is settled by passing words on:
+the largest open document is paired with the smaller ones of its block, and
+takes from them the words that it lacks for one more copy, or leaves them its
+own.  The words expected from a block stay the same at every step.  The
+direction is random in such a way that no document's expectation changes, as
+long as the smaller ones can make up for either.  Where they can make up for
+one only, that one is taken: the target of the source comes first.  What is
+open at the end is a small document, so each source ends close to its target,
+also when a few long texts hold most of its words.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from pagegraph.llm.tables import pick_rows, row_key, stored
 
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
-BLOCK = 256
+BLOCK = 64
 
 
 def word_count(text: Column) -> Column:
@@ -68,52 +72,83 @@ def _uniform(*columns: Column) -> Column:
 
 
 def _settle(units: Column) -> Column:
-    """Fold an array of units (size, row, part) until one fraction is left.
+    """Fold an array of units (size, row, words), largest first, until one is open.
 
-    Returns the last unit, whose ``part`` is still open, and the rows settled
-    before it with ``up``, whether they get one more copy.
+    ``words`` is what a unit is expected to add to the mix, between 0 and its
+    size.  Returns ``open``, an array with the last unit, and ``settled``: the
+    rows before it with ``up``, whether they get one more copy.  If the smaller
+    units cannot make up for a large one, it is rounded to the side that they
+    can come closer to, and the last unit carries the difference on.
     """
-    nobody = F.lit(None).cast("struct<size:bigint,row:bigint,part:double>")
     start = F.struct(
-        nobody.alias("last"),
-        F.array().cast("array<struct<row:bigint,up:boolean>>").alias("settled"),
+        units.alias("open"), F.array().cast("array<struct<row:bigint,up:boolean>>").alias("settled")
     )
 
-    def unit(of: Column, part: Column) -> Column:
-        return F.struct(of["size"].alias("size"), of["row"].alias("row"), part.alias("part"))
-
-    def step(state: Column, new: Column) -> Column:
-        old = state["last"]
-        room_old, has_old = (1 - old["part"]) * old["size"], old["part"] * old["size"]
-        room_new, has_new = (1 - new["part"]) * new["size"], new["part"] * new["size"]
-        gain, loss = F.least(room_old, has_new), F.least(has_old, room_new)
-        gains = _uniform(old["row"], new["row"]) * (gain + loss) < loss
-        # Which of the two is settled, and whether it is settled upwards.
-        old_done = F.when(gains, room_old <= has_new).otherwise(has_old <= room_new)
-        words = F.when(gains, gain).otherwise(-loss)
-        left = F.when(
-            old_done, unit(new, new["part"] - words / new["size"])
-        ).otherwise(unit(old, old["part"] + words / old["size"]))
-        done = F.struct(
-            F.when(old_done, old["row"]).otherwise(new["row"]).alias("row"),
-            (gains == old_done).alias("up"),
-        )
-        return F.when(
-            old.isNull(), F.struct(new.alias("last"), state["settled"].alias("settled"))
-        ).otherwise(
-            F.struct(left.alias("last"), F.concat(state["settled"], F.array(done)).alias("settled"))
+    def step(state: Column, _: Column) -> Column:
+        first = F.get(state["open"], F.lit(0))
+        rest = F.slice(state["open"], F.lit(2), F.size(state["open"]))
+        # Words that the rest can give away, and words that it has room for.
+        spare = F.aggregate(
+            rest,
+            F.struct(F.lit(0.0).alias("has"), F.lit(0.0).alias("room")),
+            lambda sums, u: F.struct(
+                (sums["has"] + F.greatest(u["words"], F.lit(0.0))).alias("has"),
+                (sums["room"] + F.greatest(u["size"] - u["words"], F.lit(0.0))).alias("room"),
+            ),
         )
 
+        def missed(need: Column, by: Column) -> Column:
+            return F.greatest(need - by["has"], -need - by["room"], F.lit(0.0))
+
+        def direction(by: Column) -> Column:
+            over, under = missed(first["size"] - first["words"], by), missed(-first["words"], by)
+            drawn = _uniform(first["row"]) * first["size"] < first["words"]
+            up = F.when(over == under, drawn).otherwise(over < under)
+            return F.struct(up.alias("up"), by["has"].alias("has"), by["room"].alias("room"))
+
+        def amounts(way: Column) -> Column:
+            need = F.when(way["up"], first["size"] - first["words"]).otherwise(-first["words"])
+            given = F.least(need, way["has"])
+            taken = F.least(-need, way["room"])
+            return F.struct(
+                way["up"].alias("up"),
+                F.when(given > 0, given / way["has"]).otherwise(0.0).alias("give"),
+                F.when(taken > 0, taken / way["room"]).otherwise(0.0).alias("take"),
+                (F.greatest(need - way["has"], F.lit(0.0))
+                 - F.greatest(-need - way["room"], F.lit(0.0))).alias("left"),
+            )
+
+        def passed(move: Column) -> Column:
+            def changed(u: Column, place: Column) -> Column:
+                words = (
+                    u["words"]
+                    - move["give"] * F.greatest(u["words"], F.lit(0.0))
+                    + move["take"] * F.greatest(u["size"] - u["words"], F.lit(0.0))
+                    - F.when(place == F.size(rest) - 1, move["left"]).otherwise(0.0)
+                )
+                return F.struct(u["size"].alias("size"), u["row"].alias("row"), words.alias("words"))
+
+            done = F.struct(first["row"].alias("row"), move["up"].alias("up"))
+            return F.struct(
+                F.transform(rest, changed).alias("open"),
+                F.array_append(state["settled"], done).alias("settled"),
+            )
+
+        # One-element arrays name a value, so that it is computed once.
+        named = F.array(spare)
+        for follow in (direction, amounts, passed):
+            named = F.transform(named, follow)
+        return F.when(F.size(state["open"]) <= 1, state).otherwise(F.get(named, F.lit(0)))
+
     return F.aggregate(units, start, step)
 
 
 def _rounded(units: DataFrame) -> DataFrame:
-    """Settle the open fractions of all sources (columns source, size, row, part).
+    """Settle the open fractions of all sources (columns source, size, row, words).
 
     Blocks of about ``BLOCK`` units are settled side by side, each leaving one
-    unit; these form the blocks of the next level, up to a single unit for
-    each source, which is rounded to the nearer side.  Large documents come
-    first in a block, so that what stays open at its end is small.
+    small unit; these form the blocks of the next level, up to a single unit
+    for each source, which is rounded to the nearer side.
     """
     settled = []
     while True:
@@ -123,21 +158,29 @@ def _rounded(units: DataFrame) -> DataFrame:
         most = counts.agg(F.max("blocks")).first()[0]
         if most is None:
             break
+        # Units that carry more words than they can settle pass them on first.
+        excess = F.greatest(-F.col("words"), F.col("words") - F.col("size"), F.lit(0.0))
         blocks = (
             units.join(counts, F.col("source").eqNullSafe(F.col("s")))
             .select(
                 "source",
                 F.pmod(F.xxhash64("row", F.lit(len(settled))), "blocks").alias("block"),
-                F.struct("size", "row", "part").alias("unit"),
+                F.struct(excess.alias("excess"), "size", "row", "words").alias("unit"),
             )
             .groupBy("source", "block")
             .agg(F.sort_array(F.collect_list("unit"), asc=False).alias("units"))
         )
-        folded = stored(blocks.select("source", _settle(F.col("units")).alias("s")), "mix-level")
+        ordered = F.transform(
+            "units",
+            lambda u: F.struct(
+                u["size"].alias("size"), u["row"].alias("row"), u["words"].alias("words")
+            ),
+        )
+        folded = stored(blocks.select("source", _settle(ordered).alias("s")), "mix-level")
         settled.append(folded.select(F.explode("s.settled").alias("u")).select("u.row", "u.up"))
-        units = folded.select("source", "s.last.size", "s.last.row", "s.last.part")
+        units = folded.select("source", F.explode("s.open").alias("u")).select("source", "u.*")
         if most <= 1:
-            settled.append(units.select("row", (F.col("part") >= 0.5).alias("up")))
+            settled.append(units.select("row", (F.col("words") * 2 >= F.col("size")).alias("up")))
             break
     if not settled:
         return units.select("row", F.lit(True).alias("up"))
@@ -180,7 +223,9 @@ def mix_sources(docs: DataFrame, id_column: str, text_column: str, source_column
         ),
         "mix-plan",
     )
-    open_units = planned.where("size > 0 and part > 0").select("source", "size", "row", "part")
+    open_units = planned.where("size > 0 and part > 0").select(
+        "source", "size", "row", (F.col("part") * F.col("size")).alias("words")
+    )
     copies = F.when(
         F.col("size") > 0, F.col("whole") + F.coalesce("up", F.lit(False)).cast("bigint")
     ).otherwise(F.lit(0).cast("bigint"))

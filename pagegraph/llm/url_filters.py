@@ -24,6 +24,9 @@ REFRESH = (
     r"""(?is)<meta\s(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
 )
 
+# How HTML writes an ampersand inside an attribute.
+AMPERSAND = r"(?i)&(?:amp|#38|#x26);"
+
 
 def url_host(url: Column) -> Column:
     """What stands between the first ``://`` and the path, A-Z lower-cased, else empty."""
@@ -135,7 +138,9 @@ def judge_pages(
     targets = F.array(F.regexp_extract(html, CANONICAL, 1), F.regexp_extract(html, REFRESH, 1))
     absolute = F.transform(
         F.filter(F.coalesce(targets, F.array().cast("array<string>")), lambda t: t != ""),
-        lambda t: absolute_url(t, F.col("host"), F.col("path")),
+        lambda t: absolute_url(
+            F.regexp_replace(t, AMPERSAND, "&"), F.col("host"), F.col("path")
+        ),
     )
     addresses = F.transform(
         absolute,

@@ -143,6 +143,25 @@ def test_mix_reaches_targets_and_repeats_itself(spark):
     assert mixed.count() == taken["copies"].sum()
 
 
+def test_mix_of_few_texts_comes_close_to_targets(spark):
+    """One text holds most words of its source, and the others can make up for it."""
+    lengths = [4000] + [100 + 7 * i for i in range(40)]
+    rows = [(100 * s + i, sentence(i, n), f"s{s}") for s in range(6) for i, n in enumerate(lengths)]
+    taken = mixing.mix_sources(table(spark, rows), "doc_id", "text", "source").toPandas()
+    by_source = taken.groupby("source").agg({"taken": "sum", "target": "first", "size": "median"})
+    assert (abs(by_source["taken"] - by_source["target"]) <= by_source["size"] / 2).all()
+    assert (taken["taken"] <= 3 * taken["size"]).all()
+
+
+def test_mix_takes_texts_as_often_as_their_share_says(spark):
+    """Large texts are not preferred or avoided where small ones can make up for them."""
+    rows = [(i, sentence(i, 60 if i % 24 == 0 else 20), f"s{i // 24:03}") for i in range(7200)]
+    taken = mixing.mix_sources(table(spark, rows), "doc_id", "text", "source").toPandas()
+    taken["share"] = taken["target"] / taken["source_size"]
+    for _, alike in taken.groupby(["size", taken["share"].round(6)]):
+        assert alike["copies"].mean() == pytest.approx(alike["share"].iloc[0], abs=0.15)
+
+
 def test_byte_pairs_equal_the_public_tokenizer(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANK_FILE)
     tokens = byte_pairs.read_ranks(path)
@@ -256,6 +275,20 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     assert blocked == {1, 2, 3, 6}
 
 
+def test_links_with_escaped_ampersands_reach_their_alias(spark):
+    link = '<link rel="canonical" href="{}">'
+    pages = [
+        (1, "http://one.test/a", link.format("http://two.test/p?x=1&amp;y=2&#38;z=3")),
+        (2, "http://two.test/p?x=1&y=2&z=3", link.format("http://bad.test/")),
+    ]
+    rules = spark.createDataFrame(
+        [("bad.test", "/", "block")], "rule_host string, rule_path string, action string"
+    )
+    docs = spark.createDataFrame(pages, "page_id int, url string, html string")
+    rows = url_filters.judge_pages(docs, rules, "page_id", "url", "html").collect()
+    assert [r["verdict"] for r in rows] == ["block", "block"]
+
+
 def test_rules_reach_pages_through_targets_without_rows(spark):
     link = '<link rel="canonical" href="{}">'
     pages = [
