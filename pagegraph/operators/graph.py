@@ -362,7 +362,9 @@ def article_features(pages: DataFrame, links: DataFrame, daily: DataFrame) -> Da
     """
     literal = F.regexp_replace(F.regexp_replace("title", r"%(?![0-9A-Fa-f]{2})", "%25"), r"\+", "%2B")
     plain = F.url_decode(literal)
-    broken = plain.contains("\ufffd") & ~F.col("title").contains("\ufffd")
+    # Bytes that are no UTF-8 decode to U+FFFD, which a title may also hold itself.
+    own_signs = F.regexp_count("title", F.lit(r"(?i)\x{FFFD}|%EF%BF%BD"))
+    broken = F.regexp_count(plain, F.lit(r"\x{FFFD}")) > own_signs
     viewed = (
         daily.select(F.when(broken, F.col("title")).otherwise(plain).alias("page_title"), "day", "vcount")
         .groupBy("page_title")

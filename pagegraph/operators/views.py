@@ -14,7 +14,7 @@ folded on the map side before they reach one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagegraph.functions.parsing import trimmed_count
@@ -63,19 +63,35 @@ def kept_views(typed: DataFrame, projects: list[str] | None) -> DataFrame:
     )
 
 
+def total_views(count: Column) -> Column:
+    """Sum of counts, held at the largest or smallest bigint where it lies beyond.
+
+    So a few corrupt counts do not stop a load.  The upper and lower 32 bits
+    are summed apart, which keeps the result free of the order of the rows.
+    """
+    half = F.lit(2**32 - 1)
+    low = F.sum(count.bitwiseAND(half))
+    high = F.sum(F.shiftright(count, 32)) + F.shiftright(low, 32)
+    return (
+        F.when(high >= 2**31, F.lit(2**63 - 1))
+        .when(high < -(2**31), F.lit(-(2**63)))
+        .otherwise(F.shiftleft(high, 32).bitwiseOR(low.bitwiseAND(half)))
+    )
+
+
 def hourly_views(records: DataFrame, project: str | None = "en") -> DataFrame:
     """Sum the counts of one project (None: all) by (title, hour): title, ts, day, vcount."""
     kept = kept_views(typed_records(latest_landings(records)), project and [project])
     return (
         kept.groupBy("title", "ts")
-        .agg(F.sum("vcount").alias("vcount"))
+        .agg(total_views(F.col("vcount")).alias("vcount"))
         .select("title", "ts", F.to_date("ts").alias("day"), "vcount")
     )
 
 
 def daily_views(hourly: DataFrame) -> DataFrame:
     """Sum an hourly table by (day, title): day, title, vcount."""
-    return hourly.groupBy("day", "title").agg(F.sum("vcount").alias("vcount"))
+    return hourly.groupBy("day", "title").agg(total_views(F.col("vcount")).alias("vcount"))
 
 
 def daily_from_records(records: DataFrame, project: str = "en") -> DataFrame:
@@ -85,7 +101,9 @@ def daily_from_records(records: DataFrame, project: str = "en") -> DataFrame:
     the record's hour.
     """
     kept = kept_views(typed_records(latest_landings(records)), [project])
-    return kept.groupBy(F.to_date("ts").alias("day"), "title").agg(F.sum("vcount").alias("vcount"))
+    return kept.groupBy(F.to_date("ts").alias("day"), "title").agg(
+        total_views(F.col("vcount")).alias("vcount")
+    )
 
 
 def all_access_hourly(records: DataFrame) -> DataFrame:
