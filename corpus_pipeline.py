@@ -1,7 +1,7 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode a corpus.
 
-Each stage takes the documents that the one before has kept, as Parquet, so a
-run can be taken up again after any stage.
+Each stage takes the documents that the one before has kept, as Parquet, so an
+executor lost in one stage does not bring back the work of those before it.
 """
 
 from __future__ import annotations
