@@ -11,17 +11,15 @@ import hashlib
 import json
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import sentencepiece
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagegraph.llm.tables import slices, stored
-from pagegraph.llm.vocabularies import byte_level_ids, vocabulary_path
+from pagegraph.llm.vocabularies import SPACE, PieceIds, byte_level_ids, vocabulary_path
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
@@ -72,14 +70,15 @@ def _byte_level_tokens(vocabulary: str) -> Tokens:
 
 
 @lru_cache(maxsize=2)
-def _pieces(model: bytes) -> tuple[sentencepiece.SentencePieceProcessor, Tokens]:
-    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+def _pieces(model: bytes) -> tuple[PieceIds, Tokens]:
+    encoder = PieceIds(model)
+    processor = encoder.processor
     texts = [
         bytes([int(processor.id_to_piece(i)[3:5], 16)]) if processor.is_byte(i)
-        else processor.id_to_piece(i).replace("▁", " ").encode()
+        else processor.id_to_piece(i).replace(SPACE, " ").encode()
         for i in range(processor.get_piece_size())
     ]
-    return processor, _tokens(texts)
+    return encoder, _tokens(texts)
 
 
 def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> Overlaps:
@@ -151,6 +150,14 @@ def _lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.Array
     return pa.ListArray.from_arrays(offsets, pa.array(values.astype(kind.to_pandas_dtype())))
 
 
+def _parts(ids: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    return np.split(ids, np.cumsum(sizes)[:-1])
+
+
+def _joined(tokens: Tokens, ids: np.ndarray) -> bytes:
+    return b"".join(map(tokens.texts.__getitem__, ids.tolist()))
+
+
 def _ends(lengths: Tokens, ids: np.ndarray) -> np.ndarray:
     return np.cumsum(lengths.lengths[ids])
 
@@ -178,22 +185,17 @@ def aligned(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, model = sent.value
         encoder, a_tokens = byte_level_ids(vocabulary), _byte_level_tokens(vocabulary)
-        processor, b_tokens = _pieces(model)
+        piece_encoder, b_tokens = _pieces(model)
         for batch in slices(batches, "text", TEXT_AT_ONCE):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             a_ids, n_a = encoder.encode([" " + t for t in texts])
-            b_lists = processor.encode(texts, num_threads=1)
-            a_lists = np.split(a_ids, np.cumsum(n_a)[:-1])
+            b_ids, n_b = piece_encoder.encode(texts)
             good = np.array([
-                t != ""
-                and b"".join(map(a_tokens.texts.__getitem__, a.tolist())) == (whole := b" " + t.encode())
-                and b"".join(map(b_tokens.texts.__getitem__, b)) == whole
-                for t, a, b in zip(texts, a_lists, b_lists, strict=True)
+                text != "" and _joined(a_tokens, a) == (whole := b" " + text.encode()) and _joined(b_tokens, b) == whole
+                for text, a, b in zip(texts, _parts(a_ids, n_a), _parts(b_ids, n_b), strict=True)
             ])
-            n_a = np.where(good, n_a, 0)
-            n_b = np.where(good, [len(b) for b in b_lists], 0)
-            a_ids = np.concatenate([a for a, g in zip(a_lists, good, strict=True) if g] or [a_ids[:0]])
-            b_ids = np.fromiter(chain.from_iterable(b for b, g in zip(b_lists, good, strict=True) if g), np.int64)
+            a_ids, b_ids = a_ids[np.repeat(good, n_a)], b_ids[np.repeat(good, n_b)]
+            n_a, n_b = np.where(good, n_a, 0), np.where(good, n_b, 0)
             found = overlaps(_ends(a_tokens, a_ids), _ends(b_tokens, b_ids))
             # Groups and links of a text end with its last token.
             ends_a = np.cumsum(n_a)

@@ -1,4 +1,4 @@
-"""Token ids of whole texts from vocabulary files of the tokenizers library."""
+"""Token ids of whole texts from vocabulary files, with words seen lately remembered."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import sentencepiece
 from tokenizers import Tokenizer
 
 # The vocabulary's pieces never reach across these places: a single space or line
@@ -16,6 +17,9 @@ from tokenizers import Tokenizer
 PARTS = re.compile(r"(?<=\S)(?=[ \n]\S)|(?<=[^\W_])(?=[.,])")
 # Without other white space beside a space, every single space is such a place.
 WIDE_SPACES = re.compile(r" \s|\s ")
+# A single space, or the first of several, begins a new word of sentence pieces.
+WORD_SPACE = re.compile(r"(?<=[^ ]) ")
+SPACE = "\u2581"  # stands for a space in a piece
 MOST_KNOWN = 400_000
 MOST_IDS = 8_000_000
 
@@ -91,6 +95,41 @@ class ByteLevelIds:
         return self.parts.take(lists)
 
 
+class PieceIds:
+    """Encodes texts with a sentence-piece model, word by word.
+
+    The model puts a space before each text.  Where no piece holds a space behind
+    another sign, no piece reaches from one word into the next, so a text's ids are
+    those of its words.  With other models, each text is one word.
+    """
+
+    def __init__(self, model: bytes) -> None:
+        self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+        pieces = map(self.processor.id_to_piece, range(self.processor.get_piece_size()))
+        self.by_word = not any(SPACE in piece.lstrip(SPACE) for piece in pieces)
+        self.words = _Known()
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and how many each text has."""
+        if self.words.full():
+            self.words = _Known()
+        lists = [self._words_of(text) for text in texts]
+        new = list(set(chain.from_iterable(lists)).difference(self.words.places))
+        made = self.processor.encode(new, num_threads=1)
+        if "" in new:  # the space before an empty word, as at the end of a text
+            made[new.index("")] = [self.processor.piece_to_id(SPACE)]
+        sizes = np.array([len(ids) for ids in made], np.int64)
+        self.words.add(new, np.fromiter(chain.from_iterable(made), np.int64), sizes)
+        return self.words.take(lists)
+
+    def _words_of(self, text: str) -> list[str]:
+        if not text:
+            return []
+        if not self.by_word:
+            return [text]
+        return WORD_SPACE.split(text) if text.startswith(" ") or "  " in text else text.split(" ")
+
+
 @lru_cache(maxsize=2)
 def byte_level_ids(vocabulary: str) -> ByteLevelIds:
     """The encoder of a vocabulary, given as the text of its file; kept between tasks."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from pagegraph.llm import token_alignment
 from pagegraph.llm.token_alignment import overlaps, token_links
-from pagegraph.llm.vocabularies import vocabulary_path
+from pagegraph.llm.vocabularies import PieceIds, vocabulary_path
 
 SCHEMA = "doc_id bigint, text string, doc string, row string, pairs string"
 
@@ -104,3 +105,15 @@ def test_pieces_of_a_merge_fit_together(length, rng):
     common = sorted(set(rows[0]) & set(rows[1]))
     for row, groups in zip(rows, (found.a_groups, found.b_groups), strict=True):
         assert groups.tolist() == np.searchsorted(common, row).tolist()
+
+
+def test_pieces_of_words_are_those_of_the_whole_text():
+    with open(vocabulary_path("piece_bpe_32k.model"), "rb") as file:
+        encoder = PieceIds(file.read())
+    signs = random.Random(5)
+    texts = ["", " ", "a ", "  two  spaces  "]
+    texts += ["".join(signs.choices(" \t\nab1.é中　😀", k=signs.randrange(40))) for _ in range(3000)]
+    ids, sizes = encoder.encode(texts)
+    whole = encoder.processor.encode(texts)
+    assert sizes.tolist() == [len(w) for w in whole]
+    assert ids.tolist() == [i for w in whole for i in w]
