@@ -354,6 +354,31 @@ def co_linked_titles(edges: DataFrame, most: int = 10) -> DataFrame:
     )
 
 
+def missing_links(edges: DataFrame, most: int = 10) -> DataFrame:
+    """For each title, new links to suggest: what the pages it links to link to.
+
+    Returns title, rank (1 to ``most``, ties to the least suggested title),
+    suggested_title and n_via, the distinct linked titles that link to it.
+    A title never gets itself or a title that it links to already.
+    """
+    links = edges.select(F.col("pgfrom").alias("title"), F.col("pgto").alias("via")).distinct()
+    onward = links.select(F.col("title").alias("via"), F.col("via").alias("suggested_title"))
+    # Counts are summed on the map side, before linked titles are taken out.
+    counts = (
+        links.join(onward, "via")
+        .where("title <> suggested_title")
+        .groupBy("title", "suggested_title")
+        .agg(F.count(F.lit(1)).alias("n_via"))
+        .join(links.withColumnRenamed("via", "suggested_title"), ["title", "suggested_title"], "left_anti")
+    )
+    order = Window.partitionBy("title").orderBy(F.desc("n_via"), "suggested_title")
+    return (
+        counts.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= most)
+        .select("title", "rank", "suggested_title", "n_via")
+    )
+
+
 def article_features(pages: DataFrame, links: DataFrame, daily: DataFrame) -> DataFrame:
     """One row per article with its views, active days, and links out and in.
 

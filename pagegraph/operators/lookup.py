@@ -9,7 +9,7 @@ titles are normalised once and sent to where the stored rows are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagegraph.functions.titles import normalize_title
@@ -18,6 +18,7 @@ from pagegraph.session import cut_lineage
 
 PAGEVIEWS_FORM = "pageviews"
 GRAPH_FORM = "graph"
+MOST_EDITS = 2  # between a mistyped title and the one that is suggested
 
 
 def request_items(requests: DataFrame, normalize: bool = True) -> DataFrame:
@@ -162,6 +163,58 @@ def lookup_misses(items: DataFrame, hourly: DataFrame) -> DataFrame:
     )
 
 
+def title_suggestions(misses: DataFrame, hourly: DataFrame) -> DataFrame:
+    """For each missed title (title, n_requests), the stored title most likely meant.
+
+    Titles are compared in lower case.  A stored title is near if at most two
+    insertions, deletions or replacements of single signs lead to it; the nearest
+    one is taken, then the one with more views, then the first in order.
+
+    Candidates come from a join, not from comparing all titles.  Cut a missed
+    title into three parts: two edits leave one of them as it is, with no more
+    edits before it than there are parts before it, and the same behind it.  That
+    bounds how far it can have moved.  Stored titles are therefore looked up by the
+    parts that they would share with a missed title of nearly their length.
+    """
+    stored = hourly.groupBy("title").agg(F.sum("vcount").alias("views")).select(
+        F.col("title").alias("suggestion"), "views", F.lower("title").alias("spelled")
+    )
+    asked = misses.select("title", "n_requests", F.lower("title").alias("typed"))
+    own = [_part("typed", F.length("typed"), k, 0) for k in range(MOST_EDITS + 1)]
+    shared = [
+        _part("spelled", F.length("spelled") + longer, k, shift)
+        for longer in range(-MOST_EDITS, MOST_EDITS + 1)
+        for k in range(MOST_EDITS + 1)
+        for shift in range(-k, k + 1)
+        if abs(longer + shift) <= MOST_EDITS - k
+    ]
+    asked_parts = broadcast_if_small(asked.withColumn("part", F.explode(F.array(*own))))
+    stored_parts = stored.withColumn("part", F.explode(F.array_distinct(F.array_compact(F.array(*shared)))))
+    distance = F.levenshtein("typed", "spelled", MOST_EDITS)
+    best = F.min(F.struct("distance", (-F.col("views")).alias("fewer"), "suggestion")).alias("best")
+    return (
+        stored_parts.join(asked_parts, "part")
+        .withColumn("distance", distance)
+        .where("distance >= 0")
+        .groupBy("title", "n_requests")
+        .agg(best)
+        .select("title", "n_requests", "best.suggestion", "best.distance", (-F.col("best.fewer")).alias("views"))
+    )
+
+
+def _part(title: str, length: Column, number: int, shift: int) -> Column:
+    """What ``title`` holds where part ``number`` of a title of ``length`` signs lies.
+
+    The place is moved by ``shift``.  Null if it isn't wholly inside the title.
+    """
+    start = F.floor(length * number / (MOST_EDITS + 1))
+    size = F.floor(length * (number + 1) / (MOST_EDITS + 1)) - start
+    at = start + shift
+    inside = (length >= 0) & (at >= 0) & (at + size <= F.length(title))
+    text = F.substring(title, (at + 1).cast("int"), size.cast("int"))
+    return F.when(inside, F.struct(length.alias("length"), F.lit(number).alias("number"), text.alias("text")))
+
+
 def most_requested(requests: DataFrame, k: int = 20) -> DataFrame:
     """Per form, the k titles asked for most after normalisation."""
     items = request_items(requests).select(F.lit(PAGEVIEWS_FORM).alias("form"), "title")

@@ -171,6 +171,11 @@ def co_linked_titles(spark: SparkSession, root: str) -> DataFrame:
     return graph.co_linked_titles(edges(spark, root))
 
 
+def missing_link_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Links that articles lack although many of the pages they link to have them."""
+    return graph.missing_links(edges(spark, root))
+
+
 def article_features(spark: SparkSession, root: str) -> DataFrame:
     """Traffic and link figures of every article."""
     return graph.article_features(

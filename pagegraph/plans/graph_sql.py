@@ -149,6 +149,20 @@ FROM counts WINDOW w AS (PARTITION BY title ORDER BY n_articles DESC, related_ti
 QUALIFY row_number() OVER w <= 10
 """
 
+MISSING_LINK_SUGGESTIONS_SQL = f"""
+WITH {EDGES_CTE},
+links AS (SELECT DISTINCT pgfrom, pgto FROM edges),
+counts AS (
+    SELECT a.pgfrom AS title, b.pgto AS suggested_title, count(*) AS n_via
+    FROM links a JOIN links b ON a.pgto = b.pgfrom
+    WHERE a.pgfrom <> b.pgto AND (a.pgfrom, b.pgto) NOT IN (SELECT (pgfrom, pgto) FROM links)
+    GROUP BY ALL
+)
+SELECT title, CAST(row_number() OVER w AS INTEGER) AS rank, suggested_title, n_via
+FROM counts WINDOW w AS (PARTITION BY title ORDER BY n_via DESC, suggested_title)
+QUALIFY row_number() OVER w <= 10
+"""
+
 SPIKE_SPILLOVER_SQL = f"""
 WITH {HOURLY_CTE}, {EDGES_CTE},
 trail AS (

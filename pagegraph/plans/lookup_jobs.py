@@ -75,6 +75,14 @@ def lookup_miss_report(spark: SparkSession, root: str) -> DataFrame:
     return lookup.lookup_misses(items, hourly(spark, root))
 
 
+def request_title_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """For each requested title that finds nothing, the stored title most likely meant."""
+    stored = cut_lineage(hourly(spark, root))
+    items = lookup.request_items(tables.title_requests(spark, root))
+    misses = cut_lineage(lookup.lookup_misses(items, stored).where("not found"))
+    return lookup.title_suggestions(misses, stored)
+
+
 def most_requested_titles(spark: SparkSession, root: str) -> DataFrame:
     """Per form, the twenty most requested normalised titles."""
     return lookup.most_requested(tables.title_requests(spark, root), 20)

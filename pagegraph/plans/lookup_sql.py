@@ -19,6 +19,14 @@ def normalized_sql(col: str) -> str:
     return f"CASE WHEN {col} IS NOT NULL THEN array_to_string(list_transform({runs}, {fix}), '') END"
 
 
+def _one_byte_signs(text: str) -> str:
+    """``text`` with each sign replaced by the one that has its place in ``signs`` as its code."""
+    return (
+        f"array_to_string(list_transform(range(1, length({text}) + 1), "
+        f"lambda i: chr(CAST(list_position(signs, substring({text}, i, 1)) AS INTEGER))), '')"
+    )
+
+
 ITEMS_CTE = f"""
 page_requests AS (
     SELECT request_id, string_split(title_text, ',') AS parts
@@ -107,6 +115,27 @@ SELECT a.title, a.n_requests,
 FROM asked a
 """
 
+REQUEST_TITLE_SUGGESTIONS_SQL = f"""
+WITH {ITEMS_CTE}, {HOURLY_CTE},
+stored AS (SELECT title AS suggestion, CAST(sum(vcount) AS BIGINT) AS views FROM hourly GROUP BY title),
+missed AS (
+    SELECT title, count(*) AS n_requests FROM normalized n
+    WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.suggestion = n.title) GROUP BY title
+),
+pairs AS (
+    SELECT *, lower(title) AS typed, lower(suggestion) AS spelled,
+           list_distinct(list_transform(range(1, length(typed || spelled) + 1), lambda i: substring(typed || spelled, i, 1))) AS signs
+    FROM missed JOIN stored ON abs(length(lower(title)) - length(lower(suggestion))) <= 2
+),
+-- levenshtein counts bytes, so each sign of a pair is written as one byte.
+near AS (
+    SELECT *, CAST(levenshtein({_one_byte_signs("typed")}, {_one_byte_signs("spelled")}) AS INTEGER) AS distance
+    FROM pairs
+)
+SELECT title, n_requests, suggestion, distance, views FROM near WHERE distance <= 2
+QUALIFY row_number() OVER (PARTITION BY title ORDER BY distance, views DESC, suggestion) = 1
+"""
+
 MOST_REQUESTED_TITLES_SQL = f"""
 WITH {ITEMS_CTE},
 all_items AS (
