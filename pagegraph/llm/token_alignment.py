@@ -7,6 +7,7 @@ texts together and is divided into pieces of equal work.
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 import json
 from collections.abc import Iterator
@@ -264,6 +265,19 @@ def _frequent(counts: DataFrame) -> tuple[np.ndarray, ...]:
     return pairs[order], found["count"].to_numpy()[order], found["best"].to_numpy(zero_copy_only=False)[order]
 
 
+def _free_encoders() -> None:
+    """Free what encoding left in a worker that Spark uses again for another stage.
+
+    The C library keeps freed memory for later use unless told to give it back.
+    """
+    for made in (byte_level_ids, _pieces, _byte_level_tokens):
+        made.cache_clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)
+
+
 def _link_sums(texts: DataFrame, counts: DataFrame, lengths: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """For each row the links that are best, and the counts of all links: ``row``, ``n_best``, ``count_sum``.
 
@@ -274,8 +288,7 @@ def _link_sums(texts: DataFrame, counts: DataFrame, lengths: tuple[np.ndarray, n
     names = ["row", "pair", "n", "n_best", "count_sum"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        byte_level_ids.cache_clear()  # a worker may still hold the encoders, which are done
-        _pieces.cache_clear()
+        _free_encoders()
         (pairs, count_of, best), (a_lengths, b_lengths) = sent.value
         pairs = np.append(pairs, np.iinfo(np.int64).max)
         count_of, best = np.append(count_of, 0), np.append(best, False)
