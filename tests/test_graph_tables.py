@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
+from pagegraph.operators.graph import merge_link_lists
 from pagegraph.plans.graph_jobs import (
     build_link_graph,
     build_shared_target_graph,
@@ -94,3 +96,16 @@ def test_lookup_reads_only_the_buckets_of_scattered_titles(spark, tmp_dir):
     assert rows(found.select("pgfrom")) == [("t17",), ("t4711",)]
     plan = found._jdf.queryExecution().executedPlan()
     assert "dynamicpruning" in plan.toString()
+
+
+def test_merging_groups_rows_without_their_lists(spark):
+    first = spark.createDataFrame(
+        [("a", "hub", ["y", "x"]), ("b", "hub", ["y", "x"]), ("b", "hub", ["w"]), ("c", None, ["v"])], ROW)
+    second = spark.createDataFrame([("a", "hub", ["z", "x"]), ("d", "e", ["z", "x"]), ("f", "g", [])], ROW)
+    merged = merge_link_lists(first, second)
+    got = {(r.pgfrom, r.pgto): r.pgtoto for r in merged.collect()}
+    assert got == {
+        ("a", "hub"): ["x", "y", "z"], ("b", "hub"): ["w", "x", "y"], ("c", None): ["v"],
+        ("d", "e"): ["x", "z"], ("f", "g"): []}
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"keys=\[pgfrom[^\]]*\], functions=\[[^\]]*pgtoto", plan)
