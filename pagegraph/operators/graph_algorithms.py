@@ -10,6 +10,11 @@ that one number reaches the driver.
 Hubs: edges are always pre-aggregated per key before they meet a per-node
 table, so a title with millions of in-links is folded by partial
 aggregation, and per-node state has exactly one row per title.
+
+Rounds work on numbers instead of titles.  Numbers follow the order of the
+titles, so the least number stands for the least title.  Links are dealt by
+their source once and kept that way, so a round moves only node state and
+what nodes send along their links.
 """
 
 from __future__ import annotations
@@ -45,6 +50,33 @@ def undirected_links(edges: DataFrame) -> DataFrame:
     return one_way.unionByName(back).distinct()
 
 
+def numbered_graph(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Titles with their numbers (title, id), and the distinct links between
+    different titles by number (src, dst)."""
+    titles = cut_lineage(
+        graph_nodes(edges).orderBy("title").select("title", F.monotonically_increasing_id().alias("id"))
+    )
+    links = (
+        edges.where(F.col("pgfrom") != F.col("pgto"))
+        .join(titles.select(F.col("title").alias("pgfrom"), F.col("id").alias("src")), "pgfrom")
+        .join(titles.select(F.col("title").alias("pgto"), F.col("id").alias("dst")), "pgto")
+        .select("src", "dst")
+        .distinct()
+    )
+    return titles, cut_lineage(links)
+
+
+def both_ways(links: DataFrame) -> DataFrame:
+    """Numbered links in both directions, each once."""
+    return links.union(links.select("dst", "src")).distinct()
+
+
+def kept_by(links: DataFrame, key: str) -> DataFrame:
+    """``links`` dealt and sorted by ``key`` and kept so until ``unpersist``."""
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return links.repartition(parts, key).sortWithinPartitions(key).persist()
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7) -> DataFrame:
     """PageRank of every title: title, rank (ranks sum to 1).
 
@@ -259,39 +291,45 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     per-node list: neighbour values are counted per (node, value), and a
     running count over values in descending order gives, for each value,
     how many neighbours have at least that value.
+
+    After the first round only nodes with a neighbour that fell below their
+    own value are looked at again, as no other node can change.
     """
-    links = cut_lineage(undirected_links(edges))
-    degree = links.groupBy(F.col("src").alias("title")).agg(F.count(F.lit(1)).alias("degree"))
-    state = cut_lineage(
-        graph_nodes(edges)
-        .join(degree, "title", "left")
-        .select("title", F.coalesce("degree", F.lit(0)).alias("degree"))
-        .withColumn("core", F.col("degree"))
+    titles, links = numbered_graph(edges)
+    links = kept_by(both_ways(links), "src")
+    degree = links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("degree"))
+    degrees = cut_lineage(
+        titles.select("id").join(degree, "id", "left").select("id", F.coalesce("degree", F.lit(0)).alias("degree"))
     )
+    state = degrees.select("id", F.col("degree").alias("core"))
+    active = state.where("core > 0")
+    w = Window.partitionBy("id").orderBy(F.desc("v")).rowsBetween(Window.unboundedPreceding, 0)
     while True:
         counts = (
-            links.join(state.select(F.col("title").alias("dst"), F.col("core").alias("v")), "dst")
-            .groupBy(F.col("src").alias("title"), "v")
+            links.join(active.select(F.col("id").alias("src"), F.col("core").alias("own")), "src")
+            .join(state.select(F.col("id").alias("dst"), F.col("core").alias("v")), "dst")
+            # Values above a node's own count as its own: it never rises.
+            .groupBy(F.col("src").alias("id"), F.least("v", "own").alias("v"))
             .agg(F.count(F.lit(1)).alias("c"))
         )
-        w = Window.partitionBy("title").orderBy(F.desc("v")).rowsBetween(Window.unboundedPreceding, 0)
         h = (
             counts.withColumn("at_least", F.sum("c").over(w))
-            .groupBy("title")
+            .groupBy("id")
             .agg(F.max(F.least(F.col("v"), F.col("at_least"))).alias("h"))
         )
-        new = cut_lineage(
-            state.join(h, "title", "left").select(
-                "title",
-                "degree",
-                F.least("core", F.coalesce("h", F.lit(0))).alias("core"),
-                F.col("core").alias("old"),
-            )
+        fallen = cut_lineage(active.join(h, "id").where("h < core").select("id", "h"))
+        if fallen.isEmpty():
+            links.unpersist()
+            return titles.join(degrees, "id").join(state, "id").select("title", "degree", "core")
+        state = cut_lineage(
+            state.join(fallen, "id", "left").select("id", F.coalesce("h", "core").alias("core"))
         )
-        changed = new.where(F.col("core") != F.col("old")).count()
-        state = new.select("title", "degree", "core")
-        if changed == 0:
-            return state.select("title", "degree", "core")
+        lowest = (
+            links.join(fallen.select(F.col("id").alias("src"), "h"), "src")
+            .groupBy(F.col("dst").alias("id"))
+            .agg(F.min("h").alias("lowest"))
+        )
+        active = cut_lineage(state.join(lowest, "id").where("lowest < core").select("id", "core"))
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:

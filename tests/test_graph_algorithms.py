@@ -3,12 +3,15 @@ smallest scale and on a hand-made graph with cycles, self-links and duplicates."
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 
 import brute
 import helpers
 from pagegraph.operators import graph_algorithms as algo
 from pagegraph.plans.graph_jobs import edges as resolved_edges
+from pagegraph.session import shared_dir
 
 # A small graph: two 3-cycles joined one way, a self-link, a duplicate edge,
 # a dead end and an isolated self-linked title.
@@ -107,3 +110,13 @@ def test_empty_graph_gives_empty_results(spark):
     ):
         assert fn(empty).count() == 0, fn.__name__
     assert algo.link_distance(empty, "A").count() == 0
+
+
+@pytest.mark.parametrize("name", ["core_numbers"])
+def test_rounds_store_numbers_instead_of_titles(spark, graphs, name):
+    folder = f"{shared_dir(spark)}/pagegraph"
+    before = set(glob.glob(f"{folder}/*"))
+    getattr(algo, name)(graphs["hand"]).collect()
+    stored = set(glob.glob(f"{folder}/*")) - before
+    titled = [path for path in stored if "string" in dict(spark.read.parquet(path).dtypes).values()]
+    assert len(stored) > 2 and len(titled) == 1
