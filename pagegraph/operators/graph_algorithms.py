@@ -134,44 +134,48 @@ def _min_label_rounds(links: DataFrame, labels: DataFrame) -> DataFrame:
     Each round every node takes the least of its own label and the labels of
     its in-neighbours, then jumps to its label's label (a shortcut that
     halves distances), so rounds grow with the logarithm of path lengths.
+    Nodes and labels (id, label) are numbers.
     """
+    links = kept_by(links, "src")
     while True:
         incoming = (
-            links.join(labels.select(F.col("title").alias("src"), "label"), "src")
-            .groupBy(F.col("dst").alias("title"))
+            links.join(labels.select(F.col("id").alias("src"), "label"), "src")
+            .groupBy(F.col("dst").alias("id"))
             .agg(F.min("label").alias("cand"))
         )
-        stepped = labels.join(incoming, "title", "left").select(
-            "title",
+        stepped = labels.join(incoming, "id", "left").select(
+            "id",
             F.least("label", F.coalesce("cand", "label")).alias("label"),
             F.col("label").alias("old"),
         )
-        hop = stepped.select(F.col("title").alias("label"), F.col("label").alias("label2"))
+        # The label's own label of the round before: no second pass over the links.
+        hop = labels.select(F.col("id").alias("label"), F.col("label").alias("label2"))
         new = cut_lineage(
             stepped.join(hop, "label", "left").select(
-                "title",
+                "id",
                 F.least("label", F.coalesce("label2", "label")).alias("label"),
                 "old",
             )
         )
         changed = new.where(F.col("label") != F.col("old")).count()
-        labels = new.select("title", "label")
+        labels = new.select("id", "label")
         if changed == 0:
+            links.unpersist()
             return labels
 
 
-def _with_sizes(labels: DataFrame) -> DataFrame:
+def _named_groups(titles: DataFrame, labels: DataFrame, name: str) -> DataFrame:
+    """Numbered nodes and labels as titles: title, ``name`` (the label's title), size."""
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        "title", F.col("label").alias("component"), "size"
-    )
+    groups = sizes.join(titles.select(F.col("id").alias("label"), F.col("title").alias(name)), "label")
+    return labels.join(groups, "label").join(titles, "id").select("title", name, "size")
 
 
 def weakly_connected_components(edges: DataFrame) -> DataFrame:
     """Components of the undirected graph: title, component (least title), size."""
-    links = cut_lineage(undirected_links(edges))
-    labels = cut_lineage(graph_nodes(edges).select("title", F.col("title").alias("label")))
-    return _with_sizes(_min_label_rounds(links, labels))
+    titles, links = numbered_graph(edges)
+    labels = _min_label_rounds(both_ways(links), titles.select("id", F.col("id").alias("label")))
+    return _named_groups(titles, labels, "component")
 
 
 def strongly_connected_components(edges: DataFrame) -> DataFrame:
@@ -185,50 +189,50 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
     repeat on the rest.  Nodes without in-links or out-links among the
     remaining nodes are trimmed first as components of their own.
     """
-    nodes = cut_lineage(graph_nodes(edges))
-    links = cut_lineage(directed_links(edges))
+    titles, links = numbered_graph(edges)
+    nodes = titles.select("id")
     # Finished components, as lazy pieces over checkpointed tables.
     pieces = []
     remaining, n_remaining = nodes, nodes.count()
     while True:
         # Trim nodes that cannot lie on a cycle among the remaining nodes.
         while True:
-            live = links.join(remaining.select(F.col("title").alias("src")), "src", "left_semi").join(
-                remaining.select(F.col("title").alias("dst")), "dst", "left_semi"
+            live = links.join(remaining.select(F.col("id").alias("src")), "src", "left_semi").join(
+                remaining.select(F.col("id").alias("dst")), "dst", "left_semi"
             )
-            has_in = live.select(F.col("dst").alias("title")).distinct()
-            has_out = live.select(F.col("src").alias("title")).distinct()
+            has_in = live.select(F.col("dst").alias("id")).distinct()
+            has_out = live.select(F.col("src").alias("id")).distinct()
             keep = cut_lineage(
-                remaining.join(has_in, "title", "left_semi").join(has_out, "title", "left_semi")
+                remaining.join(has_in, "id", "left_semi").join(has_out, "id", "left_semi")
             )
             n_keep = keep.count()
             if n_keep < n_remaining:
-                trimmed = remaining.join(keep, "title", "left_anti")
-                pieces.append(trimmed.select("title", F.col("title").alias("component")))
+                trimmed = remaining.join(keep, "id", "left_anti")
+                pieces.append(trimmed.select("id", F.col("id").alias("label")))
             trimmed_any = n_keep < n_remaining
             remaining, n_remaining, links = keep, n_keep, cut_lineage(live)
             if not trimmed_any:
                 break
         if n_remaining == 0:
             break
-        colours = _min_label_rounds(links, remaining.select("title", F.col("title").alias("label")))
-        colour_of = colours.select("title", F.col("label").alias("colour"))
+        colours = _min_label_rounds(links, remaining.select("id", F.col("id").alias("label")))
+        colour_of = colours.select("id", F.col("label").alias("colour"))
         same = (
-            links.join(colour_of.select(F.col("title").alias("src"), F.col("colour").alias("cs")), "src")
-            .join(colour_of.select(F.col("title").alias("dst"), F.col("colour").alias("cd")), "dst")
+            links.join(colour_of.select(F.col("id").alias("src"), F.col("colour").alias("cs")), "src")
+            .join(colour_of.select(F.col("id").alias("dst"), F.col("colour").alias("cd")), "dst")
             .where(F.col("cs") == F.col("cd"))
             .select("src", "dst", F.col("cs").alias("colour"))
         )
         same = cut_lineage(same)
-        found = cut_lineage(colour_of.where(F.col("title") == F.col("colour")))
+        found = cut_lineage(colour_of.where(F.col("id") == F.col("colour")))
         n_found = found.count()
         while True:
             back = (
                 same.join(
-                    found.select(F.col("title").alias("dst"), "colour"), ["dst", "colour"], "left_semi"
+                    found.select(F.col("id").alias("dst"), "colour"), ["dst", "colour"], "left_semi"
                 )
-                .select(F.col("src").alias("title"), "colour")
-                .join(found.select("title"), "title", "left_anti")
+                .select(F.col("src").alias("id"), "colour")
+                .join(found.select("id"), "id", "left_anti")
                 .distinct()
             )
             grown = cut_lineage(found.unionByName(back))
@@ -236,18 +240,18 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
             found, added, n_found = grown, n_grown - n_found, n_grown
             if added == 0:
                 break
-        pieces.append(found.select("title", F.col("colour").alias("component")))
-        remaining = cut_lineage(remaining.join(found.select("title"), "title", "left_anti"))
+        pieces.append(found.select("id", F.col("colour").alias("label")))
+        remaining = cut_lineage(remaining.join(found.select("id"), "id", "left_anti"))
         n_remaining -= n_found
         links = cut_lineage(
-            links.join(remaining.select(F.col("title").alias("src")), "src", "left_semi").join(
-                remaining.select(F.col("title").alias("dst")), "dst", "left_semi"
+            links.join(remaining.select(F.col("id").alias("src")), "src", "left_semi").join(
+                remaining.select(F.col("id").alias("dst")), "dst", "left_semi"
             )
         )
-    done = nodes.select("title", F.col("title").alias("component")).limit(0)
+    done = nodes.select("id", F.col("id").alias("label")).limit(0)
     for piece in pieces:
         done = done.unionByName(piece)
-    return _with_sizes(done.select("title", F.col("component").alias("label")))
+    return _named_groups(titles, cut_lineage(done), "component")
 
 
 def link_distance(edges: DataFrame, root: str) -> DataFrame:
