@@ -384,21 +384,21 @@ def label_propagation(edges: DataFrame) -> DataFrame:
     synchronous rounds can.  Returns title, community (a label),
     size (titles sharing it).
     """
-    links = cut_lineage(undirected_links(edges))
-    labels = cut_lineage(graph_nodes(edges).select("title", F.col("title").alias("label")))
-    labels = labels.withColumn("old", F.lit(None).cast("string"))
+    titles, links = numbered_graph(edges)
+    links = kept_by(both_ways(links), "src")
+    labels = titles.select("id", F.col("id").alias("label"), F.lit(None).cast("bigint").alias("old"))
     while True:
         counts = (
-            links.join(labels.select(F.col("title").alias("dst"), "label"), "dst")
-            .groupBy(F.col("src").alias("title"), "label")
+            links.join(labels.select(F.col("id").alias("src"), "label"), "src")
+            .groupBy(F.col("dst").alias("id"), "label")
             .agg(F.count(F.lit(1)).alias("c"))
         )
-        best = counts.groupBy("title").agg(
+        best = counts.groupBy("id").agg(
             F.min(F.struct((-F.col("c")).alias("neg"), F.col("label").alias("label"))).alias("b")
         )
         new = cut_lineage(
-            labels.join(best, "title", "left").select(
-                "title",
+            labels.join(best, "id", "left").select(
+                "id",
                 F.coalesce(F.col("b.label"), F.col("label")).alias("label"),
                 F.col("label").alias("old"),
                 F.col("old").alias("older"),
@@ -408,8 +408,8 @@ def label_propagation(edges: DataFrame) -> DataFrame:
             F.count_if(F.col("label") != F.col("old")).alias("once"),
             F.count_if(~F.col("label").eqNullSafe(F.col("older"))).alias("twice"),
         ).first()
-        labels = new.select("title", "label", "old")
+        labels = new.select("id", "label", "old")
         if moved["once"] == 0 or moved["twice"] == 0:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("title", F.col("label").alias("community"), "size")
+    links.unpersist()
+    return _named_groups(titles, labels.select("id", "label"), "community")
