@@ -85,47 +85,44 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7) -> Dat
     change of any rank is below ``tol``; the error of the result is then a
     few times ``tol`` relative to each rank.
     """
-    nodes = cut_lineage(graph_nodes(edges))
-    n = nodes.count()
+    titles, links = numbered_graph(edges)
+    n = titles.count()
     if n == 0:
-        return nodes.select("title", F.lit(0.0).alias("rank"))
-    links = directed_links(edges)
-    out_deg = links.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    weighted = cut_lineage(
-        links.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
-    )
+        return titles.select("title", F.lit(0.0).alias("rank"))
+    out_deg = links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out"))
     ranks = cut_lineage(
-        nodes.join(out_deg.select(F.col("src").alias("title"), F.lit(False).alias("d")), "title", "left")
-        .select("title", F.lit(1.0 / n).alias("rank"), F.coalesce("d", F.lit(True)).alias("dangling"))
+        titles.select("id").join(out_deg, "id", "left").select("id", F.lit(1.0 / n).alias("rank"), "out")
     )
-    dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    links = kept_by(links, "src")
+    dangling_mass = ranks.where("out is null").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     base = (1.0 - damping) / n
     while True:
         contrib = (
-            weighted.join(ranks.select(F.col("title").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("title"))
-            .agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
+            links.join(ranks.select(F.col("id").alias("src"), (F.col("rank") / F.col("out")).alias("share")), "src")
+            .groupBy(F.col("dst").alias("id"))
+            .agg(F.sum("share").alias("c"))
         )
         new = cut_lineage(
-            ranks.select("title", "dangling", F.col("rank").alias("old"))
-            .join(contrib, "title", "left")
+            ranks.select("id", "out", F.col("rank").alias("old"))
+            .join(contrib, "id", "left")
             .select(
-                "title",
+                "id",
                 (
                     F.lit(base)
                     + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling_mass / n))
                 ).alias("rank"),
-                "dangling",
+                "out",
                 "old",
             )
         )
         stats = new.agg(
             F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("change"),
-            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dm"),
+            F.coalesce(F.sum(F.when(F.col("out").isNull(), F.col("rank"))), F.lit(0.0)).alias("dm"),
         ).first()
-        ranks, dangling_mass = new.select("title", "rank", "dangling"), stats["dm"]
+        ranks, dangling_mass = new.select("id", "rank", "out"), stats["dm"]
         if stats["change"] is None or stats["change"] < tol:
-            return ranks.select("title", "rank")
+            links.unpersist()
+            return titles.join(ranks, "id").select("title", "rank")
 
 
 def _min_label_rounds(links: DataFrame, labels: DataFrame) -> DataFrame:
