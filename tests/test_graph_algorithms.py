@@ -112,7 +112,7 @@ def test_empty_graph_gives_empty_results(spark):
     assert algo.link_distance(empty, "A").count() == 0
 
 
-@pytest.mark.parametrize("name", ["core_numbers", "weakly_connected_components", "label_propagation", "page_rank"])
+@pytest.mark.parametrize("name", ["core_numbers", "weakly_connected_components", "label_propagation", "page_rank", "strongly_connected_components"])
 def test_rounds_store_numbers_instead_of_titles(spark, graphs, name):
     folder = f"{shared_dir(spark)}/pagegraph"
     before = set(glob.glob(f"{folder}/*"))
