@@ -109,3 +109,14 @@ def test_merging_groups_rows_without_their_lists(spark):
         ("d", "e"): ["x", "z"], ("f", "g"): []}
     plan = merged._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"keys=\[pgfrom[^\]]*\], functions=\[[^\]]*pgtoto", plan)
+
+
+def test_a_hub_has_its_list_stored_once(spark, tmp_dir):
+    n = 300
+    pages = spark.range(n).selectExpr("id page_id", "0 page_namespace", "concat('page ', id) page_title")
+    links = spark.range(n).selectExpr("id pl_from", "0 pl_namespace", "'hub' pl_title")
+    path = f"{tmp_dir}/shared"
+    table = build_shared_target_graph(pages, links, path)
+    assert table.selectExpr("count(*)", "min(size(pgtoto))").first() == (n, n)
+    stored = spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(path)
+    assert stored.selectExpr("sum(size(pgtoto))").first()[0] == n
