@@ -120,3 +120,26 @@ def test_a_hub_has_its_list_stored_once(spark, tmp_dir):
     assert table.selectExpr("count(*)", "min(size(pgtoto))").first() == (n, n)
     stored = spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(path)
     assert stored.selectExpr("sum(size(pgtoto))").first()[0] == n
+
+
+def hub_snapshots(spark, n, source, target):
+    """Pages that all link to one hub, and one link more in the later snapshot."""
+    pages = spark.range(n).selectExpr("id page_id", "0 page_namespace", "if(id = 0, 'hub', concat('page ', id)) page_title")
+    before = spark.range(1, n - 1).selectExpr("id pl_from", "0 pl_namespace", "'hub' pl_title").union(
+        spark.range(1, n - 1).selectExpr("0", "0", "concat('page ', id)"))
+    return pages, before, before.union(spark.createDataFrame([(source, 0, target)], LINKS))
+
+
+def stored_titles(spark, path):
+    return read_table(spark, f"{path}/values", GRAPH.values).selectExpr("sum(size(pgtoto))").first()[0]
+
+
+def test_refresh_replaces_the_list_of_linking_articles_once(spark, tmp_dir):
+    n = 200
+    pages, before, after = hub_snapshots(spark, n, n - 1, "hub")
+    path = f"{tmp_dir}/shared"
+    build_shared_target_graph(pages, before, path)
+    changed = rows(refresh_shared_target_graph(pages, before, after, path))
+    assert changed == sorted((f"page {i}", "hub") for i in range(1, n))
+    assert rows(read_table(spark, path, GRAPH)) == rows(build_shared_target_graph(pages, after, f"{tmp_dir}/full"))
+    assert stored_titles(spark, path) == n - 1 + n - 2
