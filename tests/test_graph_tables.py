@@ -143,3 +143,14 @@ def test_refresh_replaces_the_list_of_linking_articles_once(spark, tmp_dir):
     assert changed == sorted((f"page {i}", "hub") for i in range(1, n))
     assert rows(read_table(spark, path, GRAPH)) == rows(build_shared_target_graph(pages, after, f"{tmp_dir}/full"))
     assert stored_titles(spark, path) == n - 1 + n - 2
+
+
+def test_refresh_replaces_the_links_of_a_hub_once(spark, tmp_dir):
+    n = 200
+    pages, before, after = hub_snapshots(spark, n, 0, "new")
+    path = f"{tmp_dir}/graph"
+    build_link_graph(pages, before, path)
+    changed = rows(refresh_link_graph(pages, before, after, path))
+    assert changed == sorted((f"page {i}", "hub") for i in range(1, n - 1))
+    assert rows(read_table(spark, path, GRAPH)) == rows(build_link_graph(pages, after, f"{tmp_dir}/full"))
+    assert stored_titles(spark, path) == n - 1 + n - 2
