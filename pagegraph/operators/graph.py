@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagegraph.functions.titles import is_ascii
+from pagegraph.operators.graph_algorithms import numbered_graph
 from pagegraph.session import cut_lineage
 
 ARTICLE_NAMESPACE = 0
@@ -350,26 +351,26 @@ def links_to_redirects(pages: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def two_hop_reach(edges: DataFrame) -> DataFrame:
-    """Per source title: distinct other titles within one and within two links."""
-    pairs = edges.select("pgfrom", "pgto").distinct()
-    second = pairs.alias("a").join(pairs.alias("b"), F.col("a.pgto") == F.col("b.pgfrom")).select(
-        F.col("a.pgfrom").alias("page"), F.col("b.pgto").alias("t")
-    )
-    first = pairs.select(F.col("pgfrom").alias("page"), F.col("pgto").alias("t"))
-    one = first.where(F.col("t") != F.col("page")).groupBy("page").agg(
-        F.count_distinct("t").alias("within_1")
-    )
-    two = (
-        first.withColumn("hop", F.lit(1))
-        .unionByName(second.withColumn("hop", F.lit(2)))
-        .where(F.col("t") != F.col("page"))
-        .groupBy("page")
-        .agg(F.count_distinct("t").alias("within_2"))
-    )
-    sources = pairs.select(F.col("pgfrom").alias("page")).distinct()
+    """Per source title: distinct other titles within one and within two links.
+
+    Paths are followed between numbers instead of titles, so that the many
+    pairs to count stay small.  Self-links lead to no further title.
+    """
+    titles, links = numbered_graph(edges)
+    first = links.select(F.col("src").alias("id"), F.col("dst").alias("t"))
+    second = (
+        links.alias("a")
+        .join(links.alias("b"), F.col("a.dst") == F.col("b.src"))
+        .where("a.src <> b.dst")
+        .select(F.col("a.src").alias("id"), F.col("b.dst").alias("t"))
+    )
+    one = first.groupBy("id").agg(F.count("t").alias("within_1"))
+    two = first.unionByName(second).distinct().groupBy("id").agg(F.count("t").alias("within_2"))
+    sources = edges.select(F.col("pgfrom").alias("page")).distinct()
     return (
-        sources.join(one, "page", "left")
-        .join(two, "page", "left")
+        sources.join(titles.withColumnRenamed("title", "page"), "page", "left")
+        .join(one, "id", "left")
+        .join(two, "id", "left")
         .select(
             "page",
             F.coalesce("within_1", F.lit(0)).alias("within_1"),
@@ -383,19 +384,30 @@ def co_linked_titles(edges: DataFrame, most: int = 10) -> DataFrame:
 
     Returns title, rank (1 to ``most``, ties to the least related title),
     related_title and n_articles, the distinct articles that link to both.
+    Pairs are counted by number, in one direction; numbers have the order of titles.
     """
-    links = edges.select("pgfrom", F.col("pgto").alias("title")).distinct()
-    related = links.select("pgfrom", F.col("title").alias("related_title"))
+    titles, links = numbered_graph(edges, self_links=True)
     counts = (
-        links.join(related, "pgfrom")
-        .where("title <> related_title")
-        .groupBy("title", "related_title")
+        links.alias("a")
+        .join(links.alias("b"), "src")
+        .where("a.dst < b.dst")
+        .groupBy(F.col("a.dst").alias("low"), F.col("b.dst").alias("high"))
         .agg(F.count(F.lit(1)).alias("n_articles"))
     )
-    order = Window.partitionBy("title").orderBy(F.desc("n_articles"), "related_title")
-    return (
-        counts.withColumn("rank", F.row_number().over(order))
+    both = F.array(
+        F.struct(F.col("low").alias("id"), F.col("high").alias("related")),
+        F.struct(F.col("high").alias("id"), F.col("low").alias("related")),
+    )
+    order = Window.partitionBy("id").orderBy(F.desc("n_articles"), "related")
+    ranked = (
+        counts.select(F.explode(both).alias("pair"), "n_articles")
+        .select("pair.id", "pair.related", "n_articles")
+        .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= most)
+    )
+    return (
+        ranked.join(titles, "id")
+        .join(titles.select(F.col("id").alias("related"), F.col("title").alias("related_title")), "related")
         .select("title", "rank", "related_title", "n_articles")
     )
 

@@ -50,14 +50,14 @@ def undirected_links(edges: DataFrame) -> DataFrame:
     return one_way.unionByName(back).distinct()
 
 
-def numbered_graph(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+def numbered_graph(edges: DataFrame, self_links: bool = False) -> tuple[DataFrame, DataFrame]:
     """Titles with their numbers (title, id), and the distinct links between
-    different titles by number (src, dst)."""
+    different titles, or all distinct links, by number (src, dst)."""
     titles = cut_lineage(
         graph_nodes(edges).orderBy("title").select("title", F.monotonically_increasing_id().alias("id"))
     )
     links = (
-        edges.where(F.col("pgfrom") != F.col("pgto"))
+        edges.where(F.lit(self_links) | (F.col("pgfrom") != F.col("pgto")))
         .join(titles.select(F.col("title").alias("pgfrom"), F.col("id").alias("src")), "pgfrom")
         .join(titles.select(F.col("title").alias("pgto"), F.col("id").alias("dst")), "pgto")
         .select("src", "dst")

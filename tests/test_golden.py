@@ -4,6 +4,7 @@ the node tree of a graph answer."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -203,3 +204,17 @@ def test_latest_landing_replaces_earlier(spark):
     assert [(r["title"], r["vcount"]) for r in rows] == [("Bacon", 8)]
     both = views.all_access_hourly(records).first()
     assert (both["desktop"], both["mobile"], both["total"]) == (8, 1, 9)
+
+
+def _dealt_by(df) -> str:
+    """What the rows of ``df`` are dealt by, in every shuffle of its plan."""
+    return " ".join(re.findall(r"hashpartitioning\([^)]*\)", df._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_co_linked_pairs_are_counted_by_number(spark):
+    edges = spark.createDataFrame(
+        [("p", "b"), ("p", "a"), ("p", "a"), ("p", "p"), ("q", "a"), ("q", "b"), ("r", "c")], "pgfrom string, pgto string")
+    found = graph.co_linked_titles(edges)
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("a", 1, "b", 2), ("a", 2, "p", 1), ("b", 1, "a", 2), ("b", 2, "p", 1), ("p", 1, "a", 1), ("p", 2, "b", 1)]
+    assert "related_title" not in _dealt_by(found)
