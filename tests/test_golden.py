@@ -218,3 +218,11 @@ def test_co_linked_pairs_are_counted_by_number(spark):
     assert sorted(tuple(r) for r in found.collect()) == [
         ("a", 1, "b", 2), ("a", 2, "p", 1), ("b", 1, "a", 2), ("b", 2, "p", 1), ("p", 1, "a", 1), ("p", 2, "b", 1)]
     assert "related_title" not in _dealt_by(found)
+
+
+def test_two_hop_reach_is_counted_by_number(spark):
+    edges = spark.createDataFrame(
+        [("a", "b"), ("a", "b"), ("b", "a"), ("b", "c"), ("c", "c"), ("d", "a"), ("d", "d")], "pgfrom string, pgto string")
+    found = graph.two_hop_reach(edges)
+    assert sorted(tuple(r) for r in found.collect()) == [("a", 1, 2), ("b", 2, 2), ("c", 0, 0), ("d", 1, 2)]
+    assert not re.search(r"page#\d+, t#", _dealt_by(found))
