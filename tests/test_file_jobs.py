@@ -12,6 +12,7 @@ import pytest
 from pagegraph.operators import views
 from pagegraph.plans.ingest_jobs import convert_gzip_dumps
 from pagegraph.plans.view_jobs import load_hourly
+from pagegraph.sources.dumps import with_line_numbers
 from pagegraph.sources.records import read_view_json
 
 HOURLY = "title string, ts timestamp, day date, vcount bigint"
@@ -67,3 +68,12 @@ def test_each_request_has_its_own_base(spark):
     rows = views.percent_change_before(items, hourly).orderBy("request_id", "ts").collect()
     assert [(r["request_id"], r["vcount"]) for r in rows] == [(1, 0), (1, 15), (1, 30), (1, 12), (2, 30), (2, 12)]
     assert [r["pct_change"] for r in rows] == [None, 0, 100, pytest.approx(-20), 0, -60]
+
+
+def test_numbering_lines_unpacks_files_once_more_only(spark, tmp_dir):
+    with gzip.open(f"{tmp_dir}/a.gz", "wb") as file:
+        file.write(b"x\ny\n")
+    lines = spark.read.text(f"{tmp_dir}/a.gz").selectExpr("'a' file_name", "value")
+    numbered = with_line_numbers(lines)
+    assert sorted(tuple(r) for r in numbered.collect()) == [("a", 0, "x"), ("a", 1, "y")]
+    assert numbered._jdf.queryExecution().optimizedPlan().toString().count(" text") == 1
