@@ -14,7 +14,16 @@ from pagegraph.plans.graph_jobs import (
     refresh_link_graph,
     refresh_shared_target_graph,
 )
-from pagegraph.sinks.tables import GRAPH, change_rows, read_keys, read_table, upsert_table, write_table
+from pagegraph.sinks.tables import (
+    GRAPH,
+    change_rows,
+    copied_values,
+    read_keys,
+    read_table,
+    upsert_table,
+    with_values,
+    write_table,
+)
 
 PAGES = "page_id bigint, page_namespace int, page_title string"
 LINKS = "pl_from bigint, pl_namespace int, pl_title string"
@@ -154,3 +163,12 @@ def test_refresh_replaces_the_links_of_a_hub_once(spark, tmp_dir):
     assert changed == sorted((f"page {i}", "hub") for i in range(1, n - 1))
     assert rows(read_table(spark, path, GRAPH)) == rows(build_link_graph(pages, after, f"{tmp_dir}/full"))
     assert stored_titles(spark, path) == n - 1 + n - 2
+
+
+def test_only_lists_of_many_rows_are_copied(spark):
+    keys = spark.range(40).selectExpr("concat('page ', id) pgfrom", "if(id < 30, 'hub', concat('b', id)) pgto")
+    values = keys.select("pgto", F.array("pgto").alias("pgtoto")).distinct()
+    marks = spark.createDataFrame([("page 1", "hub", True)], "pgfrom string, pgto string, mark boolean")
+    assert [r["_copies"] for r in copied_values(keys, GRAPH, rows_per_copy=10).collect()] == [3]
+    got = rows(with_values(keys, values, GRAPH, marks, rows_per_copy=10).select("pgfrom", "pgto", "pgtoto", "mark"))
+    assert got == sorted((r.pgfrom, r.pgto, [r.pgto], True if r.pgfrom == "page 1" else None) for r in keys.collect())
