@@ -67,20 +67,29 @@ def in_adjacency(edges: DataFrame) -> DataFrame:
     )
 
 
+def two_hop_lists(edges: DataFrame) -> DataFrame:
+    """Per title b (``pgto``) the sorted list of titles it links to (``pgtoto``)."""
+    # The explicit not-null filter makes both uses of the lists the same plan,
+    # so a join of ``two_hop_parts`` shares one aggregation exchange.
+    adj = out_adjacency(edges.where(F.col("pgfrom").isNotNull()))
+    return adj.select(F.col("page").alias("pgto"), F.col("links").alias("pgtoto"))
+
+
+def two_hop_pairs(lists: DataFrame) -> DataFrame:
+    """The distinct edges a->b, read back out of the ``two_hop_lists``."""
+    return lists.select(
+        F.col("pgto").alias("pgfrom"), F.explode(F.array_distinct("pgtoto")).alias("pgto")
+    )
+
+
 def two_hop_parts(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The distinct edges a->b, and per title b (``pgto``) the sorted list of titles it links to.
 
-    One aggregation builds the out-lists; the distinct edges are read back
-    out of those lists (``array_distinct``), so the edges are shuffled once
-    and a join of both parts shares that exchange.
+    One aggregation builds the out-lists, and the edges come out of those
+    lists, so the edges are shuffled once.
     """
-    # The explicit not-null filter makes both uses of ``adj`` the same plan,
-    # so the join's two sides share one aggregation exchange.
-    adj = out_adjacency(edges.where(F.col("pgfrom").isNotNull()))
-    pairs = adj.select(
-        F.col("page").alias("pgfrom"), F.explode(F.array_distinct("links")).alias("pgto")
-    )
-    return pairs, adj.select(F.col("page").alias("pgto"), F.col("links").alias("pgtoto"))
+    lists = two_hop_lists(edges)
+    return two_hop_pairs(lists), lists
 
 
 def two_hop_links(edges: DataFrame, keep_dead_ends: bool = False) -> DataFrame:

@@ -18,7 +18,8 @@ def edges(spark: SparkSession, root: str) -> DataFrame:
 
 def build_link_graph(pages: DataFrame, links: DataFrame, table_path: str) -> DataFrame:
     """Build and store the two-hop link table keyed by (pgfrom, pgto)."""
-    write_shared(*graph.two_hop_parts(graph.resolve_links(pages, links)), table_path, GRAPH)
+    lists = cut_lineage(graph.two_hop_lists(graph.resolve_links(pages, links)))
+    write_shared(graph.two_hop_pairs(lists), lists, table_path, GRAPH)
     return read_table(pages.sparkSession, table_path, GRAPH)
 
 
@@ -39,7 +40,7 @@ def refresh_link_graph(
     and changed rows.
     """
     changed = cut_lineage(graph.changed_links(pages, before, after))
-    parts = graph.two_hop_changes(graph.resolve_links(pages, after), changed)
+    parts = graph.two_hop_changes(cut_lineage(graph.resolve_links(pages, after)), changed)
     return change_shared(pages.sparkSession, table_path, *parts, spec)
 
 
