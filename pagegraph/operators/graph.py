@@ -24,6 +24,8 @@ from pagegraph.operators.graph_algorithms import numbered_graph
 from pagegraph.session import cut_lineage
 
 ARTICLE_NAMESPACE = 0
+# Paths of one or two links whose distinct ends one task counts, about.
+PATHS_PER_TASK = 2_000_000
 
 
 def articles(pages: DataFrame, namespace: int = ARTICLE_NAMESPACE) -> DataFrame:
@@ -368,11 +370,21 @@ def links_to_redirects(pages: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def two_hop_reach(edges: DataFrame) -> DataFrame:
+def _count_paths(links: DataFrame) -> int:
+    """How many paths of one or two links the numbered ``links`` make."""
+    into = links.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("n_in"))
+    out = links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("n_out"))
+    paths = F.sum(F.col("n_in") * (F.coalesce("n_out", F.lit(0)) + 1))
+    return into.join(out, "id", "left").agg(paths).first()[0] or 0
+
+
+def two_hop_reach(edges: DataFrame, paths_per_task: int = PATHS_PER_TASK) -> DataFrame:
     """Per source title: distinct other titles within one and within two links.
 
     Paths are followed between numbers instead of titles, so that the many
-    pairs to count stay small.  Self-links lead to no further title.
+    pairs to count stay small.  Self-links lead to no further title.  Paths are
+    dealt by their source over as many tasks as their number needs, so a task
+    keeps no more pairs in memory when the graph grows.
     """
     titles, links = numbered_graph(edges)
     first = links.select(F.col("src").alias("id"), F.col("dst").alias("t"))
@@ -383,7 +395,10 @@ def two_hop_reach(edges: DataFrame) -> DataFrame:
         .select(F.col("a.src").alias("id"), F.col("b.dst").alias("t"))
     )
     one = first.groupBy("id").agg(F.count("t").alias("within_1"))
-    two = first.unionByName(second).distinct().groupBy("id").agg(F.count("t").alias("within_2"))
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(parts, -(-_count_paths(links) // paths_per_task))
+    paths = first.unionByName(second).repartition(parts, "id")
+    two = paths.distinct().groupBy("id").agg(F.count("t").alias("within_2"))
     sources = edges.select(F.col("pgfrom").alias("page")).distinct()
     return (
         sources.join(titles.withColumnRenamed("title", "page"), "page", "left")

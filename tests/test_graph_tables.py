@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from pagegraph.operators.graph import merge_link_lists
+from pagegraph.operators.graph import merge_link_lists, two_hop_reach
 from pagegraph.plans.graph_jobs import (
     build_link_graph,
     build_shared_target_graph,
@@ -172,3 +172,13 @@ def test_only_lists_of_many_rows_are_copied(spark):
     assert [r["_copies"] for r in copied_values(keys, GRAPH, rows_per_copy=10).collect()] == [3]
     got = rows(with_values(keys, values, GRAPH, marks, rows_per_copy=10).select("pgfrom", "pgto", "pgtoto", "mark"))
     assert got == sorted((r.pgfrom, r.pgto, [r.pgto], True if r.pgfrom == "page 1" else None) for r in keys.collect())
+
+
+def test_reach_is_counted_by_more_tasks_when_there_are_more_paths(spark):
+    # 30 pages link to a hub that links to 20 others: 50 links and 600 longer paths.
+    edges = spark.range(30).selectExpr("concat('page ', id) pgfrom", "'hub' pgto").union(
+        spark.range(20).selectExpr("'hub'", "concat('other ', id)"))
+    reach = two_hop_reach(edges, paths_per_task=10)
+    assert rows(reach) == sorted([("hub", 20, 20)] + [(f"page {i}", 1, 21) for i in range(30)])
+    plan = reach._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(id#\d+L?, 65\), REPARTITION_BY_NUM", plan)
