@@ -19,7 +19,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 28
 BAND_REGISTERS = 7
-MOST_LEADERS = 8
+WORTHWHILE = 0.03  # share of the open groups that a pass with new leaders has to join
 SPLIT_ROWS = 256
 ROUNDING = 1e-6
 
@@ -112,10 +112,10 @@ def near_duplicates(docs: DataFrame, id_column: str, text_column: str) -> DataFr
     their sketches.  Within a band's bucket, members are compared with a
     leader instead of with each other.  The leader then leaves the bucket, as
     all its links there are known.  Buckets that still hold several groups get
-    new leaders, twice as many in each pass up to eight, until eight find no
-    further link.  Few leaders join most of a large group first, so the later
-    ones have few members of other groups left to meet.  The members that are
-    left then meet all others that can still be similar enough, see
+    new leaders, twice as many in each pass, as long as a pass joins 3% of
+    the groups.  So large groups are joined by few comparisons, and members that
+    are like hardly any other don't meet leader after leader.  The members that
+    are left then meet all others that can still be similar enough, see
     ``_rest_pairs``, so no candidate pair stays open.
 
     Returns one row for each input row: the id, ``row_key`` (see
@@ -151,17 +151,10 @@ def near_duplicates(docs: DataFrame, id_column: str, text_column: str) -> DataFr
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     merges, leaders = [], 1
-    while not open_buckets.isEmpty():
+    n_groups = open_buckets.select("group").distinct().count()
+    while n_groups:
         led = _with_leaders(open_buckets, leaders, seed=len(merges))
-        pairs = _leader_pairs(led)
-        found = stored(_verified(pairs, sets), "near-links")
-        if found.isEmpty() and leaders == MOST_LEADERS:
-            rest = _unsettled(_without_leaders(led).select("bucket", "text_key", "group"))
-            found = stored(_verified(_rest_pairs(rest, sets), sets), "near-links")
-            merges.append(
-                components(found.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
-            )
-            break
+        found = stored(_verified(_leader_pairs(led), sets), "near-links")
         merged = components(found.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
         merges.append(merged)
         open_buckets = stored(
@@ -172,7 +165,14 @@ def near_duplicates(docs: DataFrame, id_column: str, text_column: str) -> DataFr
             ),
             "buckets",
         )
-        leaders = min(2 * leaders, MOST_LEADERS)
+        if found.select("group_b").distinct().count() < WORTHWHILE * n_groups:
+            found = stored(_verified(_rest_pairs(open_buckets, sets), sets), "near-links")
+            merges.append(
+                components(found.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
+            )
+            break
+        n_groups = open_buckets.select("group").distinct().count()
+        leaders *= 2
     sets.unpersist()
     return _with_groups(sketched, _all_groups(merges), id_column)
 
@@ -251,10 +251,14 @@ def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _rest_pairs(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     """All pairs of texts in different groups that can reach the similarity.
 
-    Each text's shingles are put in one common order, the rarest first.  Two
-    sets that are similar enough then share a shingle among the first fifth of
-    both, and behind the first one that they share, enough are left in both to
-    reach the similarity.  All other pairs are proven to stay below it.
+    Only shingles that occur in several groups can be shared by such a pair.
+    Each text's are put in one common order, the rarest first.  Two sets that
+    are similar enough then share a shingle behind which, in both, enough of
+    them are left to reach the similarity.  All other pairs are proven to stay
+    below it.
+
+    Members of a shingle's largest group meet those of other groups only, so a
+    large group doesn't meet itself.
     """
     texts = buckets.select("text_key", "group").distinct()
     single = stored(
@@ -262,26 +266,38 @@ def _rest_pairs(buckets: DataFrame, sets: DataFrame) -> DataFrame:
         .mapInArrow(_single_shingles, "text_key bigint, group bigint, size bigint, bucket bigint"),
         "shingles",
     )
-    counts = single.groupBy("bucket").agg(F.count("*").alias("texts"))
+    counts = (
+        single.groupBy("bucket")
+        .agg(F.count("*").alias("texts"), F.min("group").alias("low"), F.max("group").alias("high"))
+        .where("low <> high")
+        .select("bucket", "texts")
+    )
     rarest = Window.partitionBy("text_key").orderBy("texts", "bucket")
+    whole = Window.partitionBy("text_key")
     first = stored(
-        _unsettled(
-            single.join(counts, "bucket")
-            .withColumn("left", F.col("size") + 1 - F.row_number().over(rarest))
-            .where(F.col("left") >= SIMILARITY * F.col("size") - ROUNDING)
-            .drop("texts")
-        ),
+        single.join(counts, "bucket")
+        .withColumn("left", F.count("*").over(whole) + 1 - F.row_number().over(rarest))
+        .where(F.col("left") >= SIMILARITY * F.col("size") - ROUNDING)
+        .drop("texts"),
         "first-shingles",
     )
-    one, two = first.alias("one"), first.alias("two")
+    largest = (
+        first.groupBy("bucket", "group").count()
+        .groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
+    )
+    one = first.join(largest, "bucket").where("group <> largest").alias("one")
+    two = first.alias("two")
     # Sets of x and y shingles with similarity s share s / (1 + s) * (x + y).
     shared = SIMILARITY / (1 + SIMILARITY) * (F.col("one.size") + F.col("two.size"))
     return (
         one.join(
             two,
             (F.col("one.bucket") == F.col("two.bucket"))
-            & (F.col("one.text_key") < F.col("two.text_key"))
             & (F.col("one.group") != F.col("two.group"))
+            & (
+                (F.col("two.group") == F.col("one.largest"))
+                | (F.col("one.text_key") < F.col("two.text_key"))
+            )
             & (F.least("one.left", "two.left") >= shared - ROUNDING),
         )
         .select(

@@ -99,6 +99,21 @@ def test_near_copies_are_found_among_many_texts_of_one_template(spark):
     assert {r["doc_id"]: r["group_id"] for r in found} == {i: min(i, 1000) for i in range(1002)}
 
 
+def test_texts_unlike_each_other_do_not_meet_leader_after_leader(spark, monkeypatch):
+    template = " ".join(f"w{i}" for i in range(400))
+    rows = [(i, " ".join([template, *[f"own{i}n{k}" for k in range(60)]]), "a") for i in range(200)]
+    passes, add_leaders = [], near_duplicates._with_leaders
+
+    def counted(buckets, leaders, seed):
+        passes.append(leaders)
+        return add_leaders(buckets, leaders, seed)
+
+    monkeypatch.setattr(near_duplicates, "_with_leaders", counted)
+    found = near_duplicates.near_duplicates(table(spark, rows), "doc_id", "text").collect()
+    assert all(r["group_size"] == 1 for r in found) and len(found) == 200
+    assert passes == [1]
+
+
 def test_repeated_passages_do_not_hide_equal_shingles(spark):
     rows = []
     for i in range(60):
